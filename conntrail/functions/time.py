@@ -25,6 +25,16 @@ def epoch_seconds(col: Column) -> Column:
     return F.unix_seconds(col.cast("timestamp"))
 
 
+# Length of each bucket unit in seconds.
+UNIT_SECONDS = {"day": 86400, "hour": 3600, "minute": 60, "second": 1}
+
+
 def time_bucket(unit: str, col: Column) -> Column:
-    """The timestamp truncated down to the start of ``unit``."""
-    return F.date_trunc(unit, col)
+    """The timestamp truncated down to the start of ``unit`` in UTC.
+
+    Computed on epoch seconds, so the buckets do not move with the session
+    time zone the way ``date_trunc`` does.
+    """
+    size = UNIT_SECONDS[unit]
+    seconds = F.unix_seconds(col.cast("timestamp"))
+    return F.timestamp_seconds(F.floor(seconds / size) * size)

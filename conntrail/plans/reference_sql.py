@@ -2,8 +2,9 @@
 
 Each ``<name>.sql`` beside the job modules is one query over the raw tables,
 registered as views under their own names. A query may use
-``{cleaned:<table>}`` for the cleaned rows of a capture and ``{measure:<col>}``
-for a measure read the way the cleaning job reads it. The test suite runs
+``{cleaned:<table>}`` for the cleaned rows of a capture, ``{measure:<col>}``
+for a measure read the way the cleaning job reads it, and ``@<name>`` for
+the rows of another query. The test suite runs
 these in DuckDB and compares them with the Spark jobs.
 """
 
@@ -38,6 +39,7 @@ def measure(column: str) -> str:
 
 
 def _expand(text: str) -> str:
+    text = re.sub(r"@(\w+)", lambda m: _body(m.group(1)), text)
     text = re.sub(r"\{measure:(\w+)\}", lambda m: measure(m.group(1)), text)
     text = re.sub(r"\{read:(\w+)\}", lambda m: read_measure(m.group(1)), text)
     return re.sub(r"\{cleaned:(\w+)\}", lambda m: "(" + cleaned(m.group(1)) + ")", text)
@@ -49,8 +51,13 @@ def cleaned(table: str) -> str:
     return _expand(body)
 
 
+def _body(name: str) -> str:
+    lines = (HERE / f"{name}.sql").read_text().splitlines()
+    return "\n".join(line for line in lines if not line.startswith("--"))
+
+
 def load(name: str) -> str:
-    """The full SQL text of ``<name>.sql``."""
+    """The full SQL text of ``<name>.sql``; ``@other`` inlines another query."""
     return _expand((HERE / f"{name}.sql").read_text())
 
 
