@@ -2,7 +2,8 @@
 
 Each ``<name>.sql`` beside the job modules is one query over the raw tables,
 registered as views under their own names. A query may use
-``{cleaned:<table>}`` for the cleaned rows of a capture, ``{measure:<col>}``
+``{cleaned:<table>}`` for the cleaned rows of a capture (``{cleaned_lines:...}``
+keeps file_name and line_no), ``{measure:<col>}``
 for a measure read the way the cleaning job reads it, and ``@<name>`` for
 the rows of another query. The test suite runs
 these in DuckDB and compares them with the Spark jobs.
@@ -42,12 +43,20 @@ def _expand(text: str) -> str:
     text = re.sub(r"@(\w+)", lambda m: _body(m.group(1)), text)
     text = re.sub(r"\{measure:(\w+)\}", lambda m: measure(m.group(1)), text)
     text = re.sub(r"\{read:(\w+)\}", lambda m: read_measure(m.group(1)), text)
+    text = re.sub(r"\{cleaned_lines:(\w+)\}", lambda m: "(" + cleaned(m.group(1), LINE_KEYS) + ")", text)
     return re.sub(r"\{cleaned:(\w+)\}", lambda m: "(" + cleaned(m.group(1)) + ")", text)
 
 
-def cleaned(table: str) -> str:
-    """SQL for the cleaned rows of ``table``."""
+LINE_KEYS = ("file_name", "line_no")
+
+
+def cleaned(table: str, keys: tuple[str, ...] = ()) -> str:
+    """SQL for the cleaned rows of ``table``, carrying ``keys`` through."""
     body = (HERE / "cleaned_log.sql").read_text().replace("{table}", table)
+    if keys:
+        lead = ", ".join(keys) + ", "
+        body = body.replace("SELECT\n    ts,", "SELECT\n    " + lead + "ts,", 1)
+        body = body.replace("SELECT\n        nullif(ts", "SELECT\n        " + lead + "nullif(ts", 1)
     return _expand(body)
 
 

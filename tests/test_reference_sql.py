@@ -53,31 +53,15 @@ JOBS = {
 }
 
 
-def _extra_jobs() -> dict:
-    jobs = {}
-    try:
-        from conntrail.plans import detectors, logs, models
-    except ImportError:
-        return jobs
-    jobs.update({
-        "split_log_lines": logs.split_log_lines,
-        "validate_log_lines": logs.validate_log_lines,
-        "scan_directory": logs.scan_deliveries,
-        "ingest_log_files": logs.ingest_log_files,
-        "index_categories": models.category_index,
-        "feature_names": models.feature_names,
-        "one_hot_encode": models.one_hot_rows,
-        "assemble_features": models.assembled_rows,
-        "unseen_category_rows": models.unseen_category_rows,
-        "area_under_roc": detectors.area_under_roc,
-        "area_under_pr": detectors.area_under_pr,
-        "select_trials": detectors.select_trials,
-        "detector_comparison": detectors.detector_comparison,
-    })
-    return jobs
+from conntrail.plans import logs
 
+JOBS.update({
+    "split_log_lines": logs.split_log_lines,
+    "validate_log_lines": logs.validate_log_lines,
+    "scan_directory": logs.scan_deliveries,
+    "ingest_log_files": logs.ingest_log_files,
+})
 
-JOBS.update(_extra_jobs())
 WITH_SQL = sorted(set(JOBS) & set(reference_sql.available()))
 
 
