@@ -53,13 +53,17 @@ JOBS = {
 }
 
 
-from conntrail.plans import logs
+from conntrail.plans import detectors, logs
 
 JOBS.update({
     "split_log_lines": logs.split_log_lines,
     "validate_log_lines": logs.validate_log_lines,
     "scan_directory": logs.scan_deliveries,
     "ingest_log_files": logs.ingest_log_files,
+    "area_under_roc": detectors.area_under_roc,
+    "area_under_pr": detectors.area_under_pr,
+    "select_trials": detectors.select_trials,
+    "detector_comparison": detectors.detector_comparison,
 })
 
 WITH_SQL = sorted(set(JOBS) & set(reference_sql.available()))
