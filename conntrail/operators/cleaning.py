@@ -23,6 +23,13 @@ def _q(name: str) -> str:
     return f"`{name}`"
 
 
+def normalise_names(df: DataFrame) -> DataFrame:
+    """Header names as column names: '.' and '-' become '_' (``id.orig_h``
+    becomes ``id_orig_h``, ``detailed-label`` becomes ``detailed_label``)."""
+    renames = {c: c.replace(".", "_").replace("-", "_") for c in df.columns}
+    return df.withColumnsRenamed({k: v for k, v in renames.items() if k != v})
+
+
 def rename_endpoints(df: DataFrame, mapping: Mapping[str, str] | None = None) -> DataFrame:
     """Give the endpoint columns plain names; other columns keep name and order."""
     mapping = DEFAULT_LAYOUT.renames if mapping is None else mapping
@@ -108,7 +115,8 @@ def clean_connections(df: DataFrame, layout: LogLayout = DEFAULT_LAYOUT) -> Data
     the layout does not know pass through as text.
     """
     out = (
-        df.transform(add_event_time, layout.time_column, layout.event_time)
+        df.transform(normalise_names)
+        .transform(add_event_time, layout.time_column, layout.event_time)
         .transform(rename_endpoints, layout.renames)
         .transform(time_buckets, layout.event_time)
         .transform(drop_columns, layout.static_columns)

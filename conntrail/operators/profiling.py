@@ -51,19 +51,21 @@ def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> Data
 
 
 def approx_distinct_counts(
-    df: DataFrame, columns: Sequence[str] | None = None, relative_error: float = 0.005
+    df: DataFrame, columns: Sequence[str] | None = None, relative_error: float = 0.01
 ) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-NULL values per column.
 
-    One pass and no shuffle of values: each task keeps one fixed-size sketch
-    per column and the sketches merge.
+    Values are unpivoted and each column keeps one fixed-size sketch, merged
+    from partial sketches, so no value is shuffled. (One aggregate row holding
+    a sketch per column would be too wide for generated code.)
     """
     cols = _columns(df, columns)
-    row = df.agg(*[
-        F.approx_count_distinct(F.col(_q(c)), relative_error).alias(c) for c in cols
-    ])
-    return row.unpivot([], cols, "column_name", "approx_distinct").select(
-        "column_name", F.col("approx_distinct").cast("long")
+    estimates = long_form(df, cols).groupBy("column_name").agg(
+        F.approx_count_distinct("value", relative_error).cast("long").alias("approx_distinct")
+    )
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(estimates, "column_name", "left").select(
+        "column_name", F.coalesce("approx_distinct", F.lit(0)).cast("long").alias("approx_distinct")
     )
 
 

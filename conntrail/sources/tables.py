@@ -6,9 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``{data_dir}/{name}.parquet``."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core on an input that reads as too few splits.
+
+    A small table stored as one file reads as one partition and would run all
+    work up to the first shuffle on one core. A large input already splits
+    into many partitions and is returned unchanged. Row order is not kept.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, *, balanced: bool = True) -> DataFrame:
+    """Read ``{data_dir}/{name}.parquet``; ``balanced=False`` keeps file order."""
+    df = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if balanced else df
 
 
 def as_text(df: DataFrame) -> DataFrame:
