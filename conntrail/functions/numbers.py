@@ -12,14 +12,17 @@ from pyspark.sql import functions as F
 
 # A decimal number: optional sign, digits with an optional fraction, optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-# Infinity and not-a-number, as the capture tool and most writers spell them.
-SPECIAL_PATTERN = r"(?i)^[+-]?(inf|infinity|nan)$"
+# The same, or Infinity / not-a-number as the capture tool and most writers spell them.
+NUMBER_PATTERN = r"^[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|(?i:inf|infinity|nan))$"
 NAN_PATTERN = r"(?i)^\s*[+-]?nan\s*$"
+# White space trimmed from numbers: space, tab, line feed, carriage return,
+# form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def trim_space(col: Column) -> Column:
     """Remove white space at both ends."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def read_decimal(col: Column, *, allow_special: bool = True) -> Column:
@@ -28,10 +31,7 @@ def read_decimal(col: Column, *, allow_special: bool = True) -> Column:
     With ``allow_special`` Infinity and NaN are read as those values.
     """
     text = trim_space(col)
-    ok = text.rlike(DECIMAL_PATTERN)
-    if allow_special:
-        ok = ok | text.rlike(SPECIAL_PATTERN)
-    return F.when(ok, text.try_cast("double"))
+    return F.when(text.rlike(NUMBER_PATTERN if allow_special else DECIMAL_PATTERN), text.try_cast("double"))
 
 
 def is_nan_text(col: Column) -> Column:
