@@ -37,6 +37,25 @@ def rename_endpoints(df: DataFrame, mapping: Mapping[str, str] | None = None) ->
     return df.withColumnsRenamed(present)
 
 
+def select_columns(
+    df: DataFrame,
+    names: Iterable[str] | None = None,
+    *,
+    positions: slice | None = None,
+    exclude: Iterable[str] = (),
+    exclude_types: tuple[type, ...] = (),
+) -> DataFrame:
+    """Pick columns by name, by position (a slice of the column list), by an
+    exclusion list or by type (for example every column but timestamps)."""
+    cols = list(names) if names is not None else list(df.columns)
+    if positions is not None:
+        cols = cols[positions]
+    skip = set(exclude)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    kept = [c for c in cols if c not in skip and not isinstance(types[c], exclude_types)]
+    return df.select([F.col(_q(c)) for c in kept])
+
+
 def drop_columns(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """Drop the listed columns; names that are absent are ignored."""
     columns = DEFAULT_LAYOUT.static_columns if columns is None else columns

@@ -168,9 +168,30 @@ def traffic_over_time(
     return exploded.groupBy("grain", "bucket", "label").agg(F.count("__id").alias("counts"))
 
 
-def label_by_category(df: DataFrame, category: str = "conn_state", label: str = "label") -> DataFrame:
-    """Rows per (category, label) pair present."""
-    return df.groupBy(category, label).agg(F.count(F.lit(1)).alias("connections"))
+def label_by_category(
+    df: DataFrame, category: str = "conn_state", label: str = "label", wide: bool = False
+) -> DataFrame:
+    """Rows per (category, label) pair present.
+
+    With ``wide`` there is one row per category and one column per label
+    value, 0 where a pair has no rows; the label values (a handful) are found
+    first, so the pivot does not scan for them again.
+    """
+    long = df.groupBy(category, label).agg(F.count(F.lit(1)).alias("connections"))
+    if not wide:
+        return long
+    values = sorted(r[0] for r in long.select(label).distinct().where(F.col(label).isNotNull()).collect())
+    return long.groupBy(category).pivot(label, values).agg(F.sum("connections")).fillna(0)
+
+
+def sort_by_time(df: DataFrame, bucket: str = "bucket", label: str = "label") -> DataFrame:
+    """A time report ordered by bucket, then label (a range-partitioned sort)."""
+    return df.orderBy(F.col(bucket).asc_nulls_first(), F.col(label).asc_nulls_first())
+
+
+def sort_by_frequency(df: DataFrame, value: str, count: str = "count") -> DataFrame:
+    """A frequency report, most frequent first; equal counts by value."""
+    return df.orderBy(F.col(count).desc(), F.col(value).asc_nulls_last())
 
 
 def share_by_bucket(
@@ -204,3 +225,15 @@ def first_rows(df: DataFrame, order: Sequence[Column], n: int, columns: Sequence
     top = df.select(*columns).orderBy(*order).limit(n)
     # At most n rows remain, so one ordered partition is bounded.
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("position"), *columns)
+
+
+def repeated_keys(df: DataFrame, key: str, label: str) -> DataFrame:
+    """Keys with more than one row: rows, exact copies among them and
+    distinct labels. Identical rows collapse in a map-side aggregate first."""
+    distinct = df.groupBy(*[F.col(_q(c)) for c in df.columns]).agg(F.count(F.lit(1)).alias("__n"))
+    per_key = distinct.groupBy(key).agg(
+        F.sum("__n").alias("rows"),
+        (F.sum("__n") - F.count(F.lit(1))).alias("copies"),
+        F.count_distinct(label).alias("labels"),
+    )
+    return per_key.where(F.col("rows") > 1).select(key, "rows", "copies", F.col("labels").cast("long"))

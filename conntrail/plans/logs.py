@@ -50,6 +50,14 @@ def latest_records(lines: DataFrame) -> DataFrame:
     return parse.records_by_header(classified)
 
 
+def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of each file's latest delivery with more fields than its header."""
+    records = latest_records(_lines(spark, data_dir))
+    return records.where(F.col("kind") == "too_many_fields").select(
+        "file_name", "line_no", "field_count", "header_count", "text"
+    )
+
+
 def ingest_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each file's latest delivery by its own header.
 

@@ -153,3 +153,10 @@ def category_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("main_count", F.lit(0)).cast("long").alias("main_count"),
         F.coalesce("holdout_count", F.lit(0)).cast("long").alias("holdout_count"),
     )
+
+
+def repeated_uids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connection ids that occur more than once: their rows, how many of them
+    are exact copies of another row, and how many distinct labels they carry
+    (re-emitted records change the label)."""
+    return profiling.repeated_keys(cleaned_log(spark, data_dir), "uid", "label")

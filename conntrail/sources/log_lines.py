@@ -78,5 +78,5 @@ def records_by_header(classified: DataFrame, columns: Sequence[str] = RAW_COLUMN
         pos = F.array_position(F.col("header_names"), c)
         value = F.when((pos > 0) & (pos <= F.col("field_count")), F.element_at(F.col("fields"), pos.cast("int")))
         values[c] = F.when(value != "", value)
-    return records.select("file_name", "arrived_at", "line_no", "kind", "text",
+    return records.select("file_name", "arrived_at", "line_no", "kind", "text", "field_count", "header_count",
                           *[v.alias(c) for c, v in values.items()])

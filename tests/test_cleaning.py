@@ -108,3 +108,14 @@ def test_overwrite_of_own_input_is_refused(spark, tmp_path):
     assert spark.read.parquet(path).count() == 5
     write_parquet(df, str(tmp_path / "other"))
     assert spark.read.parquet(str(tmp_path / "other")).count() == 5
+
+
+def test_select_columns(spark, log_dir):
+    from pyspark.sql import types as T
+
+    cleaned = cleaning.clean_connections(read_delimited(spark, str(log_dir)))
+    assert cleaning.select_columns(cleaned, ["uid", "dt"]).columns == ["uid", "dt"]
+    assert cleaning.select_columns(cleaned, positions=slice(2, -1)).columns == cleaned.columns[2:-1]
+    assert "label" not in cleaning.select_columns(cleaned, exclude=["label"]).columns
+    no_time = cleaning.select_columns(cleaned, exclude_types=(T.TimestampType,)).columns
+    assert "dt" not in no_time and "hour" not in no_time and "uid" in no_time

@@ -40,6 +40,7 @@ JOBS = {
     "first_connections": profiles.first_connections,
     "benign_share_by_hour": profiles.benign_share_by_hour,
     "category_drift": profiles.category_drift,
+    "repeated_uids": profiles.repeated_uids,
     "source_activity_features": features.source_activity_table,
     "rolling_features": features.rolling_features_table,
     "rolling_features_as_written": features.rolling_features_as_written,
@@ -60,6 +61,7 @@ JOBS.update({
     "validate_log_lines": logs.validate_log_lines,
     "scan_directory": logs.scan_deliveries,
     "ingest_log_files": logs.ingest_log_files,
+    "quarantined_records": logs.quarantined_records,
     "area_under_roc": detectors.area_under_roc,
     "area_under_pr": detectors.area_under_pr,
     "select_trials": detectors.select_trials,

@@ -81,3 +81,15 @@ def test_sketch_estimates(spark, sf01):
             assert approx[name] == n, name
         else:
             assert abs(approx[name] - n) <= 0.1 * n, name
+
+
+def test_label_by_category_wide(spark):
+    df = spark.createDataFrame([("SF", "Benign"), ("SF", "Malicious"), ("S0", "Malicious"), ("SF", "Benign")],
+                               "conn_state string, label string")
+    wide = {r["conn_state"]: (r["Benign"], r["Malicious"]) for r in profiling.label_by_category(df, wide=True).collect()}
+    assert wide == {"SF": (2, 1), "S0": (0, 1)}
+
+
+def test_sorts(spark):
+    df = spark.createDataFrame([("b", 2), ("a", 2), ("c", 5)], "v string, count long")
+    assert [r["v"] for r in profiling.sort_by_frequency(df, "v").collect()] == ["c", "a", "b"]
