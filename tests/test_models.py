@@ -103,3 +103,29 @@ def test_forest_on_a_capture(spark, sf001):
     scored = forest.score(model, splits.test)
     stats = scored.agg(F.min("probability"), F.max("probability"), F.count("*")).first()
     assert 0.0 <= stats[0] <= stats[1] <= 1.0 and stats[2] == splits.test.count()
+
+
+def test_index_table_matches_fitted_encoder(spark, odd):
+    train, _ = models.host_splits(spark, odd)
+    fitted = encoding.model_labels(encoding.fit_category_encoders(train))
+    table = models.category_index(spark, odd)
+    for column, levels in zip(encoding.DEFAULT_ROLES.categorical, fitted):
+        rows = table.where(F.col("column_name") == column).orderBy("category_index").collect()
+        assert [r["value"] for r in rows] == levels
+
+
+def test_importance_names_match_slots(spark, sf001):
+    names = [r["feature"] for r in models.feature_names(spark, sf001).orderBy("slot").collect()]
+    imp = models.feature_importance(spark, sf001).orderBy("slot").collect()
+    assert [r["feature"] for r in imp] == names
+    assert sum(r["importance"] for r in imp) == pytest.approx(1.0, abs=1e-9)
+    assert all(r["importance"] >= 0 for r in imp)
+
+
+def test_tuning_marks_one_trial_each(spark, sf001):
+    rows = models.tune_forest_trees(spark, sf001).collect()
+    assert sorted(r["num_trees"] for r in rows) == [30, 40, 50]
+    for flag in ("best_pr", "worst_pr", "best_roc", "worst_roc"):
+        assert sum(r[flag] for r in rows) == 1
+    best = max(rows, key=lambda r: (r["pr"], -r["trial"]))
+    assert best["best_pr"]
