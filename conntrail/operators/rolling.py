@@ -1,6 +1,6 @@
 """Trailing time-window features per key.
 
-Frame contract: for a row at whole second ``t`` and a window of ``m``
+Frame rule: for a row at whole second ``t`` and a window of ``m``
 minutes, the frame holds the rows with the same key whose second lies in
 ``[t - 60m, t - 1]``. The row itself and every row of the same second are left
 out. Rows with a NULL time form, per key, one frame that holds all of them,
@@ -86,9 +86,9 @@ DEFAULT_FEATURES = (
     + SOURCE_AVG_BYTES + SOURCE_AVG_PACKETS
 )
 
-# The eight columns of the original feature function, keyed as its code keys
-# them: the byte mean by the byte value itself, and the two destination
-# counts crossed between address and port.
+# An older keying of eight of these columns, kept so earlier feature tables
+# can be reproduced and compared: the byte mean keyed by the byte value
+# itself, and the two destination counts crossed between address and port.
 AS_WRITTEN_FEATURES = [
     RollingFeature("source_ip_avg_bytes_last_min", "orig_ip_bytes", "avg", 1),
     RollingFeature("source_ip_avg_bytes_last_30_min", "orig_ip_bytes", "avg", 30),

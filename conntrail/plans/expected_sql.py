@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) that states what a job returns.
+"""Expected results stated as SQL (DuckDB dialect), one file per job.
 
 Each ``<name>.sql`` beside the job modules is one query over the raw tables,
 registered as views under their own names. A query may use

@@ -46,7 +46,7 @@ def rolling_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rolling_features_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original feature function's eight columns, keyed as its code keys them."""
+    """The older keying of eight activity columns, kept to reproduce earlier feature tables."""
     return feature_rows(spark, data_dir, rolling.AS_WRITTEN_FEATURES)
 
 

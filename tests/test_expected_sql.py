@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns the same rows as that SQL in DuckDB,
+"""Every job with a SQL statement of its result returns the same rows as that SQL in DuckDB,
 on the dirty sample tables and on a scale-factor folder."""
 
 from __future__ import annotations
@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck
-from conntrail.plans import cleaning, features, profiles, reference_sql
+from conntrail.plans import cleaning, features, profiles, expected_sql
 
 JOBS = {
     "time_buckets": cleaning.time_bucket_table,
@@ -73,18 +73,18 @@ JOBS.update({
     "unseen_category_rows": models.unseen_category_rows,
 })
 
-WITH_SQL = sorted(set(JOBS) & set(reference_sql.available()))
+WITH_SQL = sorted(set(JOBS) & set(expected_sql.available()))
 
 
-def test_every_reference_sql_has_a_job():
-    assert set(reference_sql.available()) <= set(JOBS)
+def test_every_sql_file_has_a_job():
+    assert set(expected_sql.available()) <= set(JOBS)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_job_matches_reference_sql(spark, name, folder):
+def test_job_matches_its_sql(spark, name, folder):
     from conftest import data_root
 
     data_dir = str(data_root() / folder)
     df = JOBS[name](spark, data_dir)
-    assert_same_rows(df, duck(data_dir), reference_sql.load(name))
+    assert_same_rows(df, duck(data_dir), expected_sql.load(name))
