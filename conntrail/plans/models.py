@@ -9,6 +9,7 @@ skipped, and the jobs report how many.
 from __future__ import annotations
 
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -127,21 +128,28 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_forest_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """One forest per tree count on the same encoded splits; best and worst
-    trial per metric, the lowest trial number winning ties."""
+    trial per metric, the lowest trial number winning ties.
+
+    The encoders are fitted and both splits stored once; only the forest varies.
+    """
     train, test = host_splits(spark, data_dir)
     splits = forest.encode_splits(train, test, encoding.DEFAULT_ROLES)
+    estimator = forest.forest()
+    grid = ParamGridBuilder().addGrid(estimator.numTrees, list(TRIAL_TREES)).build()
     trials = None
-    for trial, trees in enumerate(TRIAL_TREES, start=1):
-        model = forest.fit_forest(splits, trees)
+    for index, model in sorted(estimator.fitMultiple(splits.train, grid), key=lambda x: x[0]):
+        trial, trees = index + 1, TRIAL_TREES[index]
         if model.getNumTrees != trees:
             raise RuntimeError(f"forest has {model.getNumTrees} trees, not {trees}")
         areas = materialize(forest.evaluate(forest.score(model, splits.test)), f"trial{trial}")
         row = areas.select(F.lit(trial).alias("trial"), F.lit(trees).alias("num_trees"), "pr", "roc")
         trials = row if trials is None else trials.unionByName(row)
+
     # One row per trial: ordering the trials is constant work.
     def flag(metric: str, best: bool):
         value = F.col(metric).desc() if best else F.col(metric).asc()
         return F.row_number().over(Window.orderBy(value, F.col("trial").asc())) == 1
+
     return trials.select(
         "trial", "num_trees", "pr", "roc",
         flag("pr", True).alias("best_pr"), flag("pr", False).alias("worst_pr"),
