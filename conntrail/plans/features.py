@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from conntrail.functions.time import epoch_seconds
 from conntrail.operators import rolling
 from conntrail.plans.cleaning import MAIN_LOG, cleaned_log
 from conntrail.sources.parquet import write_parquet
@@ -82,11 +83,23 @@ def destination_port_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def burst_connections(spark: SparkSession, data_dir: str, threshold: int = BURST_THRESHOLD) -> DataFrame:
     """Connections whose source made more than ``threshold`` connections in
-    the minute before them."""
-    df = feature_rows(spark, data_dir, rolling.SOURCE_ACTIVITY)
-    return rolling.filter_bursts(df, threshold=threshold).select(
-        "uid", "source_ip", "dt", "source_ip_count_last_min", "source_ip_count_last_30_min"
+    the minute before them.
+
+    Every row of a source and second shares its counts, so the threshold is
+    applied to the per-second table first; only the (source, second) pairs
+    in a burst are joined back to their rows.
+    """
+    rows = cleaned_log(spark, data_dir).where(F.col("source_ip").isNotNull())
+    per_second = rolling.per_second_features(rows, "source_ip", rolling.SOURCE_ACTIVITY)
+    bursts = rolling.filter_bursts(per_second, threshold=threshold).select(
+        F.col("source_ip").alias("__src"), F.col("second").alias("__sec"),
+        "source_ip_count_last_min", "source_ip_count_last_30_min",
+    )
+    keyed = rows.withColumn("__t", epoch_seconds(F.col("dt")))
+    joined = keyed.join(
+        bursts, (F.col("source_ip") == F.col("__src")) & F.col("__t").eqNullSafe(F.col("__sec"))
     )
+    return joined.select("uid", "source_ip", "dt", "source_ip_count_last_min", "source_ip_count_last_30_min")
 
 
 def peak_source_activity(spark: SparkSession, data_dir: str) -> DataFrame:

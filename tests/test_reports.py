@@ -93,3 +93,14 @@ def test_label_by_category_wide(spark):
 def test_sorts(spark):
     df = spark.createDataFrame([("b", 2), ("a", 2), ("c", 5)], "v string, count long")
     assert [r["v"] for r in profiling.sort_by_frequency(df, "v").collect()] == ["c", "a", "b"]
+
+
+def test_bursts_from_per_second_table(spark, odd):
+    from conftest import spark_rows
+    from conntrail.operators import rolling
+    from conntrail.plans import features
+
+    got = features.burst_connections(spark, odd, 50)
+    want = rolling.filter_bursts(features.feature_rows(spark, odd, rolling.SOURCE_ACTIVITY), threshold=50)
+    assert got.count() > 0
+    assert spark_rows(got) == spark_rows(want.select(*got.columns))
