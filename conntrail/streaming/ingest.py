@@ -64,12 +64,17 @@ def ingest_stream(
 
     writer = landing_stream(spark, landing, schema, files_per_trigger).writeStream.foreachBatch(load)
     run_until_caught_up(writer, checkpoint)
-    return loaded_table(spark, table_path)
+    empty = spark.createDataFrame([], schema)
+    table_schema = clean_records(parse.records_by_header(parse.classify_lines(empty))).schema
+    return loaded_table(spark, table_path, table_schema)
 
 
-def loaded_table(spark: SparkSession, path: str) -> DataFrame:
-    """The loaded rows, file_name and line_no first."""
+def loaded_table(spark: SparkSession, path: str, table_schema: T.StructType) -> DataFrame:
+    """The loaded rows, file_name and line_no first.
+
+    The schema is given so that file names stay text instead of being read
+    back from the partition folders as numbers.
+    """
     columns = DEFAULT_LAYOUT.cleaned_columns()
-    df = spark.read.option("basePath", path).parquet(path)
-    df = df.withColumn("file_name", F.col("file_name").cast("string"))
+    df = spark.read.schema(table_schema).option("basePath", path).parquet(path)
     return df.select("file_name", "line_no", *columns)
