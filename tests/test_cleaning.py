@@ -5,9 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from conntrail.operators import cleaning, labels
+from conntrail.schema import MEASURE_COLUMNS, RAW_COLUMNS
 from conntrail.sources.delimited import read_delimited
 from conntrail.sources.parquet import write_parquet
 
@@ -119,3 +122,28 @@ def test_select_columns(spark, log_dir):
     assert "label" not in cleaning.select_columns(cleaned, exclude=["label"]).columns
     no_time = cleaning.select_columns(cleaned, exclude_types=(T.TimestampType,)).columns
     assert "dt" not in no_time and "hour" not in no_time and "uid" in no_time
+
+CELL = st.one_of(
+    st.none(), st.just("-"), st.just(""), st.just("NaN"), st.just(" 42"), st.just("1.5e3"), st.just("0x1F"),
+    st.text(alphabet="0123456789.-+eE abc", max_size=8),
+)
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.tuples(*[CELL] * 4), min_size=1, max_size=25))
+def test_cleaning_keeps_rows_and_types(spark, cells):
+    # Made-up rows: random text in the time, one measure and two categories.
+    rows = []
+    for i, (ts, dur, proto, label) in enumerate(cells):
+        row = {c: None for c in RAW_COLUMNS}
+        row.update(uid=f"C{i}", ts=ts, duration=dur, proto=proto, label=label)
+        rows.append(tuple(row[c] for c in RAW_COLUMNS))
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in RAW_COLUMNS))
+    out = cleaning.clean_connections(df)
+    got = out.collect()
+    assert len(got) == len(rows)
+    for r in got:
+        for m in MEASURE_COLUMNS:
+            assert isinstance(r[m], float) and r[m] == r[m]
+        assert r["proto"] is not None and r["label"] is not None
+        assert (r["dt"] is None) == (r["day"] is None)
