@@ -147,3 +147,21 @@ def test_cleaning_keeps_rows_and_types(spark, cells):
             assert isinstance(r[m], float) and r[m] == r[m]
         assert r["proto"] is not None and r["label"] is not None
         assert (r["dt"] is None) == (r["day"] is None)
+
+
+def test_mismatched_headers_are_rejected(spark, tmp_path):
+    # Two made-up files whose headers name the fields differently.
+    (tmp_path / "a.log").write_text("ts|uid\n1|C1\n")
+    (tmp_path / "b.log").write_text("uid|ts\nC2|2\n")
+    with pytest.raises(Exception):
+        read_delimited(spark, str(tmp_path)).collect()
+    loose = read_delimited(spark, str(tmp_path), strict_header=False)
+    assert loose.count() == 2
+
+
+def test_empty_input_is_an_error(spark, tmp_path):
+    with pytest.raises(Exception):
+        read_delimited(spark, [])
+    (tmp_path / "empty").mkdir()
+    with pytest.raises(Exception):
+        read_delimited(spark, str(tmp_path / "empty")).collect()
