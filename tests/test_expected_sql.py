@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from rowcompare import assert_same_rows, duck
 from conntrail.plans import cleaning, features, profiles, expected_sql
 
 JOBS = {
@@ -83,7 +83,7 @@ def test_every_sql_file_has_a_job():
 @pytest.mark.parametrize("name", WITH_SQL)
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
 def test_job_matches_its_sql(spark, name, folder):
-    from conftest import data_root
+    from rowcompare import data_root
 
     data_dir = str(data_root() / folder)
     df = JOBS[name](spark, data_dir)

@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck
+from rowcompare import duck
 from conntrail.models import metrics
 from conntrail.plans import expected_sql, models
 

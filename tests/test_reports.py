@@ -96,7 +96,7 @@ def test_sorts(spark):
 
 
 def test_bursts_from_per_second_table(spark, odd):
-    from conftest import spark_rows
+    from rowcompare import spark_rows
     from conntrail.operators import rolling
     from conntrail.plans import features
 
