@@ -37,11 +37,11 @@ def scan_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select("file_name", "arrived_at", "line_no", *RAW_COLUMNS)
 
 
-def clean_records(records: DataFrame) -> DataFrame:
+def clean_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Raw record columns cleaned as the connection log is cleaned, keyed by
-    file_name and line_no."""
-    cleaned = clean_connections(records.select("file_name", "line_no", *RAW_COLUMNS))
-    return cleaned.select("file_name", "line_no", *DEFAULT_LAYOUT.cleaned_columns())
+    file_name and line_no; ``keep`` names further columns to carry along."""
+    cleaned = clean_connections(records.select("file_name", "line_no", *RAW_COLUMNS, *keep))
+    return cleaned.select("file_name", "line_no", *DEFAULT_LAYOUT.cleaned_columns(), *keep)
 
 
 def latest_records(lines: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def ingest_stream(
             F.col("__loaded_at").isNull() | (F.col("arrived_at") >= F.col("__loaded_at"))
         )
         records = parse.records_by_header(classified)
-        good = clean_records(records.where(F.col("kind") != "too_many_fields"))
+        good = clean_records(records.where(F.col("kind") != "too_many_fields"), keep=("arrived_at",))
         _by_file(good, table_path)
         bad = records.where(F.col("kind") == "too_many_fields").select("file_name", "line_no", "text")
         _by_file(bad, quarantine_path)
@@ -65,16 +65,22 @@ def ingest_stream(
     writer = landing_stream(spark, landing, schema, files_per_trigger).writeStream.foreachBatch(load)
     run_until_caught_up(writer, checkpoint)
     empty = spark.createDataFrame([], schema)
-    table_schema = clean_records(parse.records_by_header(parse.classify_lines(empty))).schema
-    return loaded_table(spark, table_path, table_schema)
+    table_schema = clean_records(parse.records_by_header(parse.classify_lines(empty)), keep=("arrived_at",)).schema
+    return loaded_table(spark, table_path, loaded_path, table_schema)
 
 
-def loaded_table(spark: SparkSession, path: str, table_schema: T.StructType) -> DataFrame:
-    """The loaded rows, file_name and line_no first.
+def loaded_table(spark: SparkSession, path: str, loaded_path: str, table_schema: T.StructType) -> DataFrame:
+    """The rows of each file's latest loaded delivery, file_name and line_no first.
 
-    The schema is given so that file names stay text instead of being read
-    back from the partition folders as numbers.
+    Rows stored from an earlier delivery of a file whose latest delivery
+    brought no records are left out. The schema is given so that file names
+    stay text instead of being read back from the partition folders as numbers.
     """
     columns = DEFAULT_LAYOUT.cleaned_columns()
     df = spark.read.schema(table_schema).option("basePath", path).parquet(path)
-    return df.select("file_name", "line_no", *columns)
+    latest = changelog.read_batches(spark, loaded_path, LOADED_SCHEMA).groupBy("file_name").agg(
+        F.max("arrived_at").alias("__latest")
+    )
+    # One row per delivered file name.
+    current = df.join(latest, "file_name").where(F.col("arrived_at") == F.col("__latest"))
+    return current.select("file_name", "line_no", *columns)
