@@ -12,7 +12,7 @@ Two strategies compute the same values:
 ``per_second`` (default)
     Rows are first aggregated to one row per (key, second) with a map-side
     partial aggregate, so a host that makes thousands of connections a second
-    costs one row per second. The trailing frames run over that table in
+    costs one row per second; features of several keys share that one pass. The trailing frames run over that table in
     partitions of (key, time chunk); each chunk also receives the last
     ``max window`` seconds of the chunk before it as context rows, so no
     partition grows with a key's total history and a hot key is spread over
@@ -133,25 +133,46 @@ def _chunk_seconds(span: int) -> int:
     return max(3600, 4 * span)
 
 
-def _per_key_table(
-    df: DataFrame, key: str, features: Sequence[RollingFeature], time_col: str
-) -> tuple[DataFrame, list[str]]:
-    """Per (key, second) trailing values for the features sharing ``key``."""
-    values: dict[str, Column] = {}
-    for f in features:
-        values[f"__v_{f.name}"] = _value(f)
-    base = df.select(
-        F.col(key).alias("__k"),
-        epoch_seconds(F.col(time_col)).alias("__t"),
-        *[c.alias(n) for n, c in values.items()],
-    )
+def _grouped_table(
+    df: DataFrame, groups: Sequence[tuple[str, Sequence[RollingFeature]]], time_col: str
+) -> DataFrame:
+    """Per (key group, key, second) trailing values of every feature.
+
+    Each row is unpivoted into one entry per key group, so one scan, one
+    partial aggregate and one window sort serve all keys. The key is a struct
+    holding only the group's own key column (typed as in ``df``), so NULL
+    keys stay one group and keys of any type keep their equality.
+    """
+    keys = [k for k, _ in groups]
+    types = {f.name: f.dataType for f in df.schema.fields}
+    features = [f for _, group in groups for f in group]
+    entries = []
+    for index, (_, group) in enumerate(groups):
+        own = {f.name for f in group}
+        key = F.struct(*[
+            (F.col(k) if j == index else F.lit(None).cast(types[k])).alias(f"k{j}") for j, k in enumerate(keys)
+        ])
+        values = []
+        for f in features:
+            if f.name not in own:
+                value = F.lit(None).cast("double")
+            elif f.operation == "count":
+                value = F.when(_value(f).isNotNull(), F.lit(1.0))
+            else:
+                value = _value(f).cast("double")
+            values.append(value.alias(f"__v_{f.name}"))
+        entries.append(F.struct(F.lit(index).alias("__g"), key.alias("__k"), *values))
+    needed = list(dict.fromkeys([*keys, *[f.column for f in features]]))
+    timed = df.select(epoch_seconds(F.col(time_col)).alias("__t"), *[F.col(f"`{c}`") for c in needed])
+    base = timed.select("__t", F.inline(F.array(*entries)))
+
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for f in features:
         v = f"__v_{f.name}"
         aggs.append(F.count(v).alias(f"__n_{f.name}"))
         if f.operation != "count":
             aggs.append(F.sum(v).alias(f"__s_{f.name}"))
-    per_second = base.groupBy("__k", "__t").agg(*aggs)
+    per_second = base.groupBy("__g", "__k", "__t").agg(*aggs)
 
     span = max(f.span_seconds for f in features)
     chunk_len = _chunk_seconds(span)
@@ -163,7 +184,7 @@ def _per_key_table(
 
     outputs = {}
     for f in features:
-        w = Window.partitionBy("__k", "__part").orderBy("__t").rangeBetween(-f.span_seconds, -1)
+        w = Window.partitionBy("__g", "__k", "__part").orderBy("__t").rangeBetween(-f.span_seconds, -1)
         n_own, n_frame = F.col(f"__n_{f.name}"), F.sum(f"__n_{f.name}").over(w)
         if f.operation == "count":
             own, frame = n_own, F.coalesce(n_frame, F.lit(0)).cast("long")
@@ -176,12 +197,18 @@ def _per_key_table(
                 own = F.when(n_own > 0, s_own / n_own)
                 frame = F.when(n_frame > 0, s_frame / n_frame)
         outputs[f.name] = F.when(F.col("__t").isNull(), own).otherwise(frame)
-    table = (
+    return (
         spread.withColumns(outputs)
         .where(F.col("__part").eqNullSafe(F.col("__own")))
-        .select("__k", "__t", "__rows", *[F.col(f.name) for f in features])
+        .select("__g", "__k", "__t", "__rows", *[F.col(f.name) for f in features])
+    )
+
+
+def _group_slice(table: DataFrame, index: int, features: Sequence[RollingFeature]) -> DataFrame:
+    """One key group's rows of the grouped table: (__k, __t, __rows, its features)."""
+    return table.where(F.col("__g") == index).select(
+        F.col(f"__k.k{index}").alias("__k"), "__t", "__rows", *[F.col(f.name) for f in features]
     )
-    return table, [f.name for f in features]
 
 
 def per_second_features(
@@ -193,9 +220,10 @@ def per_second_features(
     this table instead of the full rows."""
     if any(f.partition_key != key for f in features):
         raise ValueError("all features must share the key")
-    table, names = _per_key_table(df, key, list(features), time_col)
+    table = _group_slice(_grouped_table(df, [(key, list(features))], time_col), 0, features)
     return table.select(
-        F.col("__k").alias(key), F.col("__t").alias("second"), F.col("__rows").alias("rows"), *names
+        F.col("__k").alias(key), F.col("__t").alias("second"), F.col("__rows").alias("rows"),
+        *[f.name for f in features],
     )
 
 
@@ -203,14 +231,15 @@ def _per_second_strategy(df: DataFrame, features: Sequence[RollingFeature], time
     by_key: dict[str, list[RollingFeature]] = {}
     for f in features:
         by_key.setdefault(f.partition_key, []).append(f)
+    groups = list(by_key.items())
     sec = "__sec"
     base = df.withColumn(sec, epoch_seconds(F.col(time_col)))
+    table = _grouped_table(base, groups, time_col)
     out = base
-    for key, group in by_key.items():
-        table, _ = _per_key_table(base, key, group, time_col)
-        table = table.withColumnsRenamed({"__k": "__jk", "__t": "__jt"})
+    for index, (key, group) in enumerate(groups):
+        part = _group_slice(table, index, group).withColumnsRenamed({"__k": "__jk", "__t": "__jt"})
         out = out.join(
-            table,
+            part,
             F.col(key).eqNullSafe(F.col("__jk")) & F.col(sec).eqNullSafe(F.col("__jt")),
             "left",
         ).drop("__jk", "__jt", "__rows")
