@@ -31,7 +31,7 @@ def cleaned_table(spark: SparkSession, data_dir: str, name: str = MAIN_LOG) -> D
     The raw log is read with every column as text; the store refuses a target
     that the job itself reads.
     """
-    path = table_path(spark, f"cleaned_{name}")
+    path = table_path(spark, f"cleaned_{name}", data_dir)
     write_parquet(cleaned_log(spark, data_dir, name), path)
     return spark.read.parquet(path)
 

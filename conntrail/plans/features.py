@@ -27,8 +27,8 @@ def feature_rows(
     return rolling.add_rolling_features(cleaned_log(spark, data_dir, name), features, strategy=strategy)
 
 
-def _stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = table_path(spark, name)
+def _stored(spark: SparkSession, df: DataFrame, name: str, data_dir: str) -> DataFrame:
+    path = table_path(spark, name, data_dir)
     write_parquet(df, path)
     return spark.read.parquet(path)
 
@@ -37,13 +37,13 @@ def source_activity_table(spark: SparkSession, data_dir: str, name: str = MAIN_L
     """Cleaned rows plus connections per source in the previous 1 and 30
     minutes, stored as a Parquet feature table."""
     df = feature_rows(spark, data_dir, rolling.SOURCE_ACTIVITY, name)
-    return _stored(spark, df, f"source_activity_{name}")
+    return _stored(spark, df, f"source_activity_{name}", data_dir)
 
 
 def rolling_features_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows plus all ten activity features, stored as Parquet."""
     df = feature_rows(spark, data_dir, rolling.DEFAULT_FEATURES)
-    return _stored(spark, df, "rolling_features")
+    return _stored(spark, df, "rolling_features", data_dir)
 
 
 def rolling_features_as_written(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,8 +66,8 @@ def ingest_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = latest_records(_lines(spark, data_dir))
     quarantine = records.where(F.col("kind") == "too_many_fields").select("file_name", "line_no", "text")
-    write_parquet(quarantine, table_path(spark, "ingest_quarantine"))
+    write_parquet(quarantine, table_path(spark, "ingest_quarantine", data_dir))
     good = records.where(F.col("kind") != "too_many_fields")
-    path = table_path(spark, "ingested_connections")
+    path = table_path(spark, "ingested_connections", data_dir)
     write_parquet(clean_records(good), path)
     return spark.read.parquet(path)

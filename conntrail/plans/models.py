@@ -182,6 +182,6 @@ def score_fresh_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     splits = forest.encode_splits(train, holdout, encoding.DEFAULT_ROLES)
     model = forest.fit_forest(splits)
     scored = forest.score(model, splits.test).select("uid", "good", "probability", "prediction")
-    path = table_path(spark, "scored_holdout")
+    path = table_path(spark, "scored_holdout", data_dir)
     write_parquet(scored, path)
     return spark.read.parquet(path)

@@ -3,6 +3,7 @@ session names in ``spark.checkpoint.dir``."""
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +24,17 @@ def work_dir(spark: SparkSession) -> str:
     return str(path).rstrip("/")
 
 
-def table_path(spark: SparkSession, name: str) -> str:
-    """A stable location for a named output table."""
-    return f"{work_dir(spark)}/tables/{name}"
+def table_path(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """A stable location for a named output table.
+
+    With ``source`` (the input folder) the location is also keyed by the
+    input, so the same job on two inputs keeps two tables while a rerun on
+    the same input replaces its earlier version.
+    """
+    if source is None:
+        return f"{work_dir(spark)}/tables/{name}"
+    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:12]
+    return f"{work_dir(spark)}/tables/{name}/input={digest}"
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
