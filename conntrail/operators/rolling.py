@@ -52,7 +52,7 @@ class RollingFeature:
 
     def __post_init__(self) -> None:
         if self.operation not in OPERATIONS:
-            raise ValueError(f"Operation {self.operation} is not defined")
+            raise ValueError(f"unknown operation {self.operation!r}; use count, sum or avg")
         if self.minutes < 1:
             raise ValueError("window length must be at least one minute")
 
