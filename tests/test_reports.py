@@ -104,3 +104,13 @@ def test_bursts_from_per_second_table(spark, odd):
     want = rolling.filter_bursts(features.feature_rows(spark, odd, rolling.SOURCE_ACTIVITY), threshold=50)
     assert got.count() > 0
     assert spark_rows(got) == spark_rows(want.select(*got.columns))
+
+
+def test_sort_by_time(spark):
+    df = spark.createDataFrame(
+        [(dt.datetime(2025, 3, 3, 7), "b"), (None, "a"), (dt.datetime(2025, 3, 3, 6), "b"), (dt.datetime(2025, 3, 3, 6), "a")],
+        "bucket timestamp, label string",
+    )
+    got = [(r["bucket"], r["label"]) for r in profiling.sort_by_time(df).collect()]
+    assert got == [(None, "a"), (dt.datetime(2025, 3, 3, 6), "a"), (dt.datetime(2025, 3, 3, 6), "b"),
+                   (dt.datetime(2025, 3, 3, 7), "b")]
