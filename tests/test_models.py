@@ -129,3 +129,13 @@ def test_tuning_marks_one_trial_each(spark, sf001):
         assert sum(r[flag] for r in rows) == 1
     best = max(rows, key=lambda r: (r["pr"], -r["trial"]))
     assert best["best_pr"]
+
+
+def test_unseen_categories_skip_or_keep(spark):
+    train = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("b", 3.0)], "c string, n double")
+    test = spark.createDataFrame([("a", 1.0), ("z", 2.0)], "c string, n double")
+    skip = encoding.FeatureRoles(categorical=("c",), numeric=("n",), label="n")
+    assert encoding.fit_encoders(train, skip).transform(test).count() == 1
+    keep = encoding.FeatureRoles(categorical=("c",), numeric=("n",), label="n", unseen="keep")
+    kept = encoding.fit_encoders(train, keep).transform(test).collect()
+    assert len(kept) == 2 and {r["c_index"] for r in kept} == {0.0, 2.0}
