@@ -89,7 +89,7 @@ def constant_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
 def prune_constant_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Drop the columns ``constant_columns`` finds; rows are untouched.
 
-    Only the column names (at most one per column) reach the driver.
+    Only the column names (at most one per column) reach the Spark driver.
     """
     names = [r["column_name"] for r in constant_columns(df, columns).collect()]
     return df.drop(*names)
