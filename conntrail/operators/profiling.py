@@ -51,22 +51,38 @@ def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> Data
 
 
 def approx_distinct_counts(
-    df: DataFrame, columns: Sequence[str] | None = None, relative_error: float = 0.01
+    df: DataFrame, columns: Sequence[str] | None = None, relative_error: float = 0.01,
+    exact_below: int = 200,
 ) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-NULL values per column.
+    """HyperLogLog++ estimate of distinct non-NULL values per column, exact
+    for columns with few values.
 
     Values are unpivoted and each column keeps one fixed-size sketch, merged
     from partial sketches, so no value is shuffled. (One aggregate row holding
-    a sketch per column would be too wide for generated code.)
+    a sketch per column would be too wide for generated code.) Columns whose
+    estimate is below ``exact_below`` are then counted exactly in a second
+    pass over those columns only; with so few values the partial aggregate
+    keeps that pass small. Only one estimate per column reaches the Spark driver.
     """
     cols = _columns(df, columns)
     estimates = long_form(df, cols).groupBy("column_name").agg(
         F.approx_count_distinct("value", relative_error).cast("long").alias("approx_distinct")
     )
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    return names.join(estimates, "column_name", "left").select(
+    estimated = names.join(estimates, "column_name", "left").select(
         "column_name", F.coalesce("approx_distinct", F.lit(0)).cast("long").alias("approx_distinct")
     )
+    rows = estimated.collect()
+    small = [r["column_name"] for r in rows if r["approx_distinct"] < exact_below]
+    table = df.sparkSession.createDataFrame(
+        [(r["column_name"], r["approx_distinct"]) for r in rows], "column_name string, approx_distinct long"
+    )
+    if not small:
+        return table
+    exact = distinct_counts(df, small).withColumnRenamed("distinct_count", "__exact")
+    return table.join(exact, "column_name", "left").select(
+        "column_name", F.coalesce("__exact", "approx_distinct").cast("long").alias("approx_distinct")
+    )
 
 
 def constant_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
