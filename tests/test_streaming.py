@@ -31,3 +31,26 @@ def test_redelivery_replaces_and_empty_redelivery_clears(spark, tmp_path):
     assert {(r["file_name"], r["uid"]) for r in second.collect()} == {("b", "C2")}
     quarantine = spark.read.parquet(out + "/quarantine").collect()
     assert [(r["file_name"], r["line_no"]) for r in quarantine] == [("b", 3)]
+
+
+def test_late_row_is_counted_in_earlier_frames(spark, tmp_path):
+    from conntrail.schema import RAW_COLUMNS
+    from conntrail.streaming import activity
+
+    def rows(items):
+        out = []
+        for uid, ts in items:
+            row = {c: None for c in RAW_COLUMNS}
+            row.update(uid=uid, ts=ts, id_orig_h="10.9.9.9")
+            out.append(tuple(row[c] for c in RAW_COLUMNS))
+        return out
+
+    schema = ", ".join(f"{c} string" for c in RAW_COLUMNS)
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    # Made-up connections of one source; "late" arrives after "b" but started before it.
+    spark.createDataFrame(rows([("a", "1000"), ("b", "1030")]), schema).coalesce(1).write.parquet(landing)
+    first = activity.activity_stream(spark, landing, out, ckpt, spark.createDataFrame([], schema).schema)
+    assert {r["uid"]: r["source_ip_count_last_min"] for r in first.collect()} == {"a": 0, "b": 1}
+    spark.createDataFrame(rows([("late", "1010")]), schema).coalesce(1).write.mode("append").parquet(landing)
+    final = activity.activity_stream(spark, landing, out, ckpt, spark.createDataFrame([], schema).schema)
+    assert {r["uid"]: r["source_ip_count_last_min"] for r in final.collect()} == {"a": 0, "late": 1, "b": 2}
