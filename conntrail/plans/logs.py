@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,10 +65,15 @@ def ingest_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     Records with more fields than the header go to a quarantine table with
     their file name, line number and text; the rest are cleaned and stored.
     """
-    records = latest_records(_lines(spark, data_dir))
-    quarantine = records.where(F.col("kind") == "too_many_fields").select("file_name", "line_no", "text")
-    write_parquet(quarantine, table_path(spark, "ingest_quarantine", data_dir))
-    good = records.where(F.col("kind") != "too_many_fields")
-    path = table_path(spark, "ingested_connections", data_dir)
-    write_parquet(clean_records(good), path)
+    # Both tables come from the same parsed records; keeping them for the two
+    # writes parses the lines once (a lost block is recomputed from lineage).
+    records = latest_records(_lines(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        quarantine = records.where(F.col("kind") == "too_many_fields").select("file_name", "line_no", "text")
+        write_parquet(quarantine, table_path(spark, "ingest_quarantine", data_dir))
+        good = records.where(F.col("kind") != "too_many_fields")
+        path = table_path(spark, "ingested_connections", data_dir)
+        write_parquet(clean_records(good), path)
+    finally:
+        records.unpersist()
     return spark.read.parquet(path)
