@@ -54,3 +54,31 @@ def test_late_row_is_counted_in_earlier_frames(spark, tmp_path):
     spark.createDataFrame(rows([("late", "1010")]), schema).coalesce(1).write.mode("append").parquet(landing)
     final = activity.activity_stream(spark, landing, out, ckpt, spark.createDataFrame([], schema).schema)
     assert {r["uid"]: r["source_ip_count_last_min"] for r in final.collect()} == {"a": 0, "late": 1, "b": 2}
+
+
+def test_late_row_updates_its_minute(spark, tmp_path):
+    from conntrail.schema import RAW_COLUMNS
+    from conntrail.streaming import traffic
+
+    def rows(items):
+        out = []
+        for uid, ts, label in items:
+            row = {c: None for c in RAW_COLUMNS}
+            row.update(uid=uid, ts=ts, label=label)
+            out.append(tuple(row[c] for c in RAW_COLUMNS))
+        return out
+
+    schema = ", ".join(f"{c} string" for c in RAW_COLUMNS)
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    raw_schema = spark.createDataFrame([], schema).schema
+    # Made-up connections: two in minute 0, one in minute 2, one without a time.
+    spark.createDataFrame(rows([("a", "0", "Benign"), ("b", "30", "Benign"), ("c", "150", "Benign"),
+                                ("d", "-", "Benign")]), schema).coalesce(1).write.parquet(landing)
+    first = traffic.traffic_per_minute_stream(spark, landing, out, ckpt, raw_schema)
+    counts = {(r["minute"] is None, r["counts"]) for r in first.collect()}
+    assert counts == {(False, 2), (False, 1), (True, 1)}
+    # A late row for minute 0 lands after the restart.
+    spark.createDataFrame(rows([("late", "45", "Benign")]), schema).coalesce(1).write.mode("append").parquet(landing)
+    final = traffic.traffic_per_minute_stream(spark, landing, out, ckpt, raw_schema)
+    by_minute = {(r["minute"].timestamp() if r["minute"] else None): r["counts"] for r in final.collect()}
+    assert by_minute == {0.0: 3, 120.0: 1, None: 1}
