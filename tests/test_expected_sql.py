@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from rowcompare import assert_same_rows, duck
-from conntrail.plans import cleaning, features, profiles, expected_sql
+from conntrail.plans import cleaning, expected_sql, features, profiles
 
 JOBS = {
     "time_buckets": cleaning.time_bucket_table,
