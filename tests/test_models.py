@@ -17,9 +17,13 @@ def _areas(spark, rows, **kw):
     return metrics.curve_areas(df, "score", "good", ["g"], **kw)
 
 
-@pytest.mark.parametrize("bins", [1, 3, 4096])
-def test_exact_areas(spark, bins):
-    row = _areas(spark, SCORES, bins=bins).first()
+@pytest.mark.parametrize("partitions", [1, 3, 8])
+def test_exact_areas(spark, partitions):
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        row = _areas(spark, SCORES).first()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert row["roc"] == pytest.approx(0.75) and row["pr"] == pytest.approx(0.625)
     assert (row["rows_used"], row["positives"], row["negatives"]) == (8, 4, 4)
 
@@ -29,7 +33,7 @@ def test_areas_match_mllib(spark):
         (F.floor(F.rand(7) * 50) / 50).alias("score"),
         F.when(F.rand(8) < 0.4, 1).otherwise(0).alias("good"),
     ).withColumn("good", F.when(F.col("score") > 0.6, F.lit(1)).otherwise(F.col("good")))
-    row = metrics.curve_areas(df.withColumn("g", F.lit(1)), "score", "good", ["g"], bins=7).first()
+    row = metrics.curve_areas(df.withColumn("g", F.lit(1)), "score", "good", ["g"]).first()
     prepared = df.select(F.col("score").alias("rawPrediction"), F.col("good").cast("double").alias("label"))
     for name, key in (("areaUnderROC", "roc"), ("areaUnderPR", "pr")):
         ev = BinaryClassificationEvaluator(metricName=name, numBins=0)
