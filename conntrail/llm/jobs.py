@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from conntrail.llm import fingerprints, mixing, packing, personal_data, secret_scan
+from conntrail.llm import fingerprints, mixing, packing, personal_data, secret_scan, similarity_join
 from conntrail.llm.text_spans import count_kind, join_spans
 from conntrail.operators.ranking import global_position
 from conntrail.storage import materialize
@@ -99,3 +99,8 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     pieces = packing.tokenize(_table(spark, data_dir, "documents"), os.path.join(folder, "word_bpe_49k.json"))
     return packing.pack(pieces).withColumnRenamed("key", "doc_id")
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by a similarity of at least 0.9 on three-word shingles."""
+    return similarity_join.near_duplicate_groups(_table(spark, data_dir, "documents"))
