@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from conntrail.llm import fingerprints, mixing, packing, personal_data, secret_scan, similarity_join
+from conntrail.llm import (
+    fingerprints, main_text, mixing, neighbours, packing, personal_data, quality, repeated_passages, secret_scan, similarity_join,
+)
 from conntrail.llm.text_spans import count_kind, join_spans
 from conntrail.operators.ranking import global_position
 from conntrail.storage import materialize
@@ -29,9 +31,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document holds passwords, keys and tokens."""
     documents = _table(spark, data_dir, "documents")
     ledger = materialize(secret_scan.scan_unseen(documents), "secret-ledger")
-    found = secret_scan.join_findings(documents, ledger, "doc_id")
-    base = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
-    return found.select(_span_report("doc_id", base, F.col("spans"), ("assign", "access", "hex")))
+    found = secret_scan.join_findings(documents, ledger)
+    base = F.filter("_spans", lambda s: s["kind"].isin("assign", "access", "hex"))
+    return found.select(_span_report("doc_id", base, F.col("_spans"), ("assign", "access", "hex")))
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,3 +106,33 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by a similarity of at least 0.9 on three-word shingles."""
     return similarity_join.near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids of the documents that reviewers labelled good and harmless."""
+    return _table(spark, data_dir, "labels").filter("quality = 1 AND toxic = 0").select("doc_id")
+
+
+def accepted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that the language model accepts, with their perplexity and its limit."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    judged = quality.judge(documents, trusted_documents(spark, data_dir), keep=["doc_id", "lang"])
+    return judged.filter("_accepted").select("doc_id", "lang", F.col("_perplexity").alias("perplexity"), F.col("_limit").alias("limit"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without passages that an earlier document holds, and how much was cut."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeated_passages.remove_repeats(documents).withColumnRenamed("_removed", "removed_bytes")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    vectors = _table(spark, data_dir, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.filter("vec_id % 50 = 0"))
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    pages = _table(spark, data_dir, "pages")
+    return main_text.extract(pages, main_text.train(pages)).withColumn("n_chars", F.char_length("text").cast("long"))

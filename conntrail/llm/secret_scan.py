@@ -62,7 +62,8 @@ def scan_unseen(documents: DataFrame, ledger: DataFrame | None = None, text: str
     """
     keys = F.array(*(F.lit(rule.key) for rule in rules))
     # Copies collapse before the shuffle, so a frequent blob costs one row a task.
-    blobs = addressed(documents, text).groupBy("blob").agg(F.first("text").alias("text"))
+    blobs = documents.select(_address(text).alias("blob"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    blobs = blobs.groupBy("blob").agg(F.first("text").alias("text"))
     if ledger is None:
         blobs = blobs.withColumn("rules", keys)
     else:
@@ -76,29 +77,23 @@ def scan_unseen(documents: DataFrame, ledger: DataFrame | None = None, text: str
     return blobs.filter(F.size("rules") > 0).select("blob", "rules", found.alias("found"))
 
 
-def addressed(documents: DataFrame, text: str = "text", *keep: str) -> DataFrame:
-    """The kept columns, the text (NULL as empty) and its content address."""
-    value = F.coalesce(F.col(text), F.lit(""))
-    return documents.select(*keep, value.alias("text"), F.sha2(value, 256).alias("blob"))
+def _address(text: str) -> Column:
+    return F.sha2(F.coalesce(F.col(text), F.lit("")), 256)
 
 
-def join_findings(documents: DataFrame, ledger: DataFrame, key: str, text: str = "text",
-                  rules: Sequence[Rule] = RULES, keep_text: bool = False) -> DataFrame:
-    """Every document's findings by the current rule versions, as ``spans``.
+def join_findings(documents: DataFrame, ledger: DataFrame, text: str = "text", rules: Sequence[Rule] = RULES) -> DataFrame:
+    """The documents with ``_spans``, the findings of the current rule versions.
 
-    Returns ``key`` and spans, one row for each input row, repeated and NULL
-    keys included; a document without secrets has an empty array. Findings of
-    rules or versions outside ``rules`` are left out.
+    Every input row stays, repeated and NULL keys included; a document without
+    secrets has an empty array. Findings of other rules or versions are left out.
     """
     current = F.array(*(F.lit(rule.key) for rule in rules))
     # Only blobs with findings take part in the join; most have none.
     hits = (
         ledger.filter((F.size("found") > 0) & F.arrays_overlap("rules", current))
-        .select("blob", F.explode("found").alias("s"), "rules")
-        .filter(F.exists("rules", lambda r: F.array_contains(current, r) & (F.substring_index(r, "@", 1) == F.col("s.kind"))))
-        .groupBy("blob").agg(F.collect_set("s").alias("spans"))
+        .select("blob", F.explode("found").alias("span"), F.array_intersect("rules", current).alias("rules"))
+        .filter(F.exists("rules", lambda rule: F.substring_index(rule, "@", 1) == F.col("span.kind")))
+        .groupBy("blob").agg(F.collect_set("span").alias("_spans"))
     )
-    rows = addressed(documents, text, F.col(key).alias(key))
-    rows = rows if keep_text else rows.drop("text")
-    return rows.join(hits, "blob", "left").withColumn(
-        "spans", F.coalesce("spans", F.array().cast(FINDINGS))).drop("blob")
+    joined = documents.withColumn("_blob", _address(text)).join(hits, F.col("_blob") == F.col("blob"), "left")
+    return joined.withColumn("_spans", F.coalesce("_spans", F.array().cast(FINDINGS))).drop("_blob", "blob")

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from conntrail.llm.components import connected_components
+from conntrail.llm.filters import allowed, bit_table
 from conntrail.llm.shingles import WordHashes, mix, shingle_set
 from conntrail.storage import materialize
 
@@ -33,7 +34,6 @@ THRESHOLD = 0.9
 BAND = 1.4  # largest over smallest set size in a band
 FOLD = 32  # 64-bit words of the sketch by which documents are compared
 BLOCK = 4096  # larger groups are compared block against block
-_FILTER_BITS = 24
 
 
 def _difference(size: float, threshold: float) -> int:
@@ -169,21 +169,18 @@ def _compare(threshold: float):
 def _verified(documents: DataFrame, links: DataFrame, words: int, threshold: float) -> DataFrame:
     """The links whose shingle sets are similar enough."""
     ends = links.select(F.explode(F.array("a", "b")).alias("node"))
-    # A bit table of fixed size keeps most other sets from being shuffled;
-    # what it lets through by chance, the join drops.
-    marked = ends.select(F.pmod("node", F.lit(1 << _FILTER_BITS)).cast("int").alias("bit")).distinct().toPandas()["bit"]
-    wanted = np.zeros(1 << _FILTER_BITS, bool)
-    wanted[marked.to_numpy(np.int64)] = True
-    wanted = documents.sparkSession.sparkContext.broadcast(np.packbits(wanted))
+    # What the bit table lets through by chance, the join drops.
+    wanted = documents.sparkSession.sparkContext.broadcast(bit_table(ends, F.col("node")))
 
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known, table = WordHashes(), np.unpackbits(wanted.value)
+        known = WordHashes()
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 found = [shingle_set(text, words, known) for text in batch["text"].iloc[at : at + 1000]]
-                ids = [(_set_id(s), s.view(np.int64)) for s in found if len(s)]
-                ids = [x for x in ids if table[x[0] % (1 << _FILTER_BITS)]]
-                yield pd.DataFrame({"node": [x[0] for x in ids], "shingles": pd.Series([x[1] for x in ids], dtype=object)})
+                found = [s for s in found if len(s)]
+                nodes = np.array([_set_id(s) for s in found], np.int64)
+                kept = np.flatnonzero(allowed(wanted.value, nodes))
+                yield pd.DataFrame({"node": nodes[kept], "shingles": pd.Series([found[k].view(np.int64) for k in kept], dtype=object)})
 
     once = documents.select("text").mapInPandas(sets, "node long, shingles array<long>").groupBy("node").agg(F.first("shingles").alias("shingles"))
     once = materialize(once.join(ends.distinct(), "node", "left_semi"), "shingle-sets")
