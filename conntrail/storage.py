@@ -4,6 +4,8 @@ session names in ``spark.checkpoint.dir``."""
 from __future__ import annotations
 
 import hashlib
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +14,17 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; a cluster must name one."""
+    """The session's shared checkpoint folder.
+
+    A cluster must name one. A session whose driver and executors are one
+    process gets a temporary folder where none is set.
+    """
     path = spark.conf.get(CHECKPOINT_KEY, None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and re.match(r"local(\[|$)", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="conntrail-"))
+        path = spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError(
             f"set {CHECKPOINT_KEY} to a folder that every executor can reach; "
