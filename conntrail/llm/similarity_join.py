@@ -3,10 +3,10 @@
 Every shingle flips one bit of a document's sketch, so two sketches differ in
 at most as many bits as the shingle sets differ in elements. A similarity of
 ``threshold`` bounds that difference by the sizes of the sets. Documents are
-therefore banded by size, and a band's sketches are cut into one segment more
-than the largest difference: linked documents agree in at least one segment.
-Documents that share a segment are compared by whole sketch, and what remains
-is verified on the shingle sets.
+therefore banded by size, and a band's sets are cut into one segment more than
+the largest difference, each kept as the exclusive or of its hashes: linked
+documents agree in at least one segment. Documents that share a segment are
+compared by sketch, and what remains is verified on the shingle sets.
 
 Equal sets are collapsed first. Within a group of documents that share a
 segment only a spanning forest is verified, not every pair; where a link of it
@@ -33,6 +33,7 @@ WORDS = 3
 THRESHOLD = 0.9
 BAND = 1.4  # largest over smallest set size in a band
 FOLD = 32  # 64-bit words of the sketch by which documents are compared
+SURE = 24
 BLOCK = 4096  # larger groups are compared block against block
 
 
@@ -48,8 +49,22 @@ def sketch(shingles: np.ndarray, words: int) -> np.ndarray:
     return out
 
 
+def _segments(shingles: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The exclusive or of the hashes in each part of a set, and which parts are empty."""
+    part = (shingles >> np.uint64(6)) % np.uint64(parts)
+    words = np.zeros(parts, np.uint64)
+    np.bitwise_xor.at(words, part, mix(shingles))
+    return words, np.bincount(part.astype(np.int64), minlength=parts) == 0
+
+
 def segment_keys(shingles: np.ndarray, threshold: float, band: float = BAND) -> np.ndarray:
-    """Keys of which two linked, unequal sets share at least one."""
+    """Keys of which two linked, unequal sets share at least one.
+
+    Empty segments say little, yet in small sets they can be all that two sets
+    agree in; they are then told apart by the segments of a second, independent
+    cut. In sets of SURE segments and more, agreement in empty ones alone has a
+    chance below one in a billion, and they are left out.
+    """
     size = len(shingles)
     if not size:
         return np.empty(0, np.uint64)
@@ -63,9 +78,13 @@ def segment_keys(shingles: np.ndarray, threshold: float, band: float = BAND) ->
         parts = _difference(high, threshold) + 1
         if parts == 1:
             continue  # linked sets of this size are equal
-        place = np.arange(parts, dtype=np.uint64) + np.uint64(level << 32)
-        keys.append(mix(mix(place) ^ mix(sketch(shingles, parts))))
-    return np.concatenate(keys) if keys else np.empty(0, np.uint64)
+        place = mix(np.arange(parts, dtype=np.uint64) + np.uint64(level << 32))
+        words, empty = _segments(shingles, parts)
+        keys.append(mix(place[~empty] ^ words[~empty]))
+        if parts < SURE and empty.any():
+            second, _ = _segments(mix(shingles ^ np.uint64(level + 1)), parts)
+            keys.append(mix(mix(place[empty] + np.uint64(1))[:, None] ^ mix(place ^ second)[None, :]).ravel())
+    return np.unique(np.concatenate(keys)) if keys else np.empty(0, np.uint64)
 
 
 def _set_id(shingles: np.ndarray) -> int:
