@@ -80,20 +80,21 @@ def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = rows.filter(~F.col("copy")).select("block", "doc_id", "next_id", "text", size.cast("long").alias("n_chars"), edited.alias("edited"))
     versions = rows.select("block", "doc_id", F.explode(F.array(
         F.struct(F.lit(False).alias("edited"), "text"), F.struct(F.lit(True).alias("edited"), F.col("edited").alias("text")))).alias("v"))
+    none = F.array().cast("array<int>")
     marks = fingerprints.fingerprint(versions.select("block", "doc_id", "v.edited", "v.text"), ["block", "doc_id", "edited"])
     none = F.array().cast("array<int>")
-    marks = materialize(marks.groupBy("doc_id").agg(
+    marks = marks.groupBy("block", "doc_id").agg(
         F.coalesce(F.first(F.when(~F.col("edited"), F.col("marks")), ignorenulls=True), none).alias("own"),
-        F.coalesce(F.first(F.when(F.col("edited"), F.col("marks")), ignorenulls=True), none).alias("changed")), "fingerprints")
-    facts = rows.select("doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"))
-    own, changed, following = (F.coalesce(c, none) for c in ("own", "changed", "following"))
-    return (
-        facts.join(marks, "doc_id", "left")
-        .join(marks.select(F.col("doc_id").alias("next_id"), F.col("own").alias("following")), "next_id", "left")
-        .select("doc_id", "n_chars", "edited_sha256", fingerprints.as_text(own).alias("fingerprint"),
-                fingerprints.as_text(changed).alias("edited_fingerprint"),
-                fingerprints.likeness(own, changed).alias("near_edited"), fingerprints.likeness(own, following).alias("near_next"))
-    )
+        F.coalesce(F.first(F.when(F.col("edited"), F.col("marks")), ignorenulls=True), none).alias("changed"))
+    facts = rows.select("block", "doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"))
+    # One query for both sides, so that they share one shuffle of the texts.
+    both = materialize(facts.join(marks, ["block", "doc_id"], "left"), "fingerprints")
+    following = both.select(F.col("doc_id").alias("next_id"), F.coalesce("own", none).alias("following"))
+    own, changed = (F.coalesce(c, none) for c in ("own", "changed"))
+    return both.join(following, "next_id").select(
+        "doc_id", "n_chars", "edited_sha256", fingerprints.as_text(own).alias("fingerprint"),
+        fingerprints.as_text(changed).alias("edited_fingerprint"),
+        fingerprints.likeness(own, changed).alias("near_edited"), fingerprints.likeness(own, F.col("following")).alias("near_next"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
