@@ -8,16 +8,23 @@ from pyspark.sql import functions as F
 from conntrail.functions.numbers import DECIMAL_PATTERN, trim_space
 
 
+#: First second of the year 1 and last of the year 9999, UTC.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
 def epoch_to_timestamp(col: Column) -> Column:
     """Epoch-seconds text as a timestamp, the fraction cut off.
 
     The text is read as an exact decimal (fraction and exponent allowed), so no
     rounding through floating point or local-time text takes place; the result
-    is the same in every session time zone. Unreadable text gives NULL.
+    is the same in every session time zone. Unreadable text and times outside
+    the years 1 to 9999, such as epochs in microseconds, give NULL.
     """
     text = trim_space(col)
-    seconds = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("decimal(38,18)")).cast("long")
-    return F.timestamp_seconds(seconds)
+    # Digits that the decimal cannot hold are cut, as the cast would round them.
+    cut = F.regexp_replace(text, r"(\.[0-9]{18})[0-9]+", "$1")
+    seconds = F.when(text.rlike(DECIMAL_PATTERN), cut.try_cast("decimal(38,18)")).try_cast("long")
+    return F.timestamp_seconds(F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds))
 
 
 def epoch_seconds(col: Column) -> Column:

@@ -34,6 +34,22 @@ def long_form(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     return text.unpivot([], cols, "column_name", "value")
 
 
+def _comparable(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The columns in a form whose text differs exactly where the values do:
+    times as microseconds, whatever the session time zone, and one zero."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+
+    def form(name: str) -> Column:
+        value = F.col(_q(name))
+        if isinstance(types[name], T.TimestampType):
+            value = F.unix_micros(value)
+        elif isinstance(types[name], (T.DoubleType, T.FloatType)):
+            value = value + F.lit(0.0)
+        return value.alias(name)
+
+    return df.select([form(c) for c in columns])
+
+
 def time_range(df: DataFrame, column: str = "dt") -> DataFrame:
     """Earliest and latest event time; NULL times are ignored."""
     return df.agg(F.min(column).alias("min_date"), F.max(column).alias("max_date"))
@@ -42,7 +58,7 @@ def time_range(df: DataFrame, column: str = "dt") -> DataFrame:
 def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Exact number of distinct non-NULL values per column."""
     cols = _columns(df, columns)
-    pairs = long_form(df, cols).where(F.col("value").isNotNull()).distinct()
+    pairs = long_form(_comparable(df, cols), cols).where(F.col("value").isNotNull()).distinct()
     counts = pairs.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
     return names.join(counts, "column_name", "left").select(
@@ -50,39 +66,21 @@ def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     )
 
 
-def approx_distinct_counts(
-    df: DataFrame, columns: Sequence[str] | None = None, relative_error: float = 0.01,
-    exact_below: int = 200,
-) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-NULL values per column, exact
-    for columns with few values.
-
-    Values are unpivoted and each column keeps one fixed-size sketch, merged
-    from partial sketches, so no value is shuffled. (One aggregate row holding
-    a sketch per column would be too wide for generated code.) Columns whose
-    estimate is below ``exact_below`` are then counted exactly in a second
-    pass over those columns only; with so few values the partial aggregate
-    keeps that pass small. Only one estimate per column reaches the Spark driver.
+def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None, lg_entries: int = 12) -> DataFrame:
+    """Theta-sketch estimate of distinct non-NULL values per column.
+
+    A sketch of 2 ** lg_entries hashes is exact up to that many values and off by
+    about 2 ** (-lg_entries / 2) beyond. Values are unpivoted and each column
+    keeps one sketch of fixed size, merged from partial ones, so the table is
+    read once and no value is shuffled.
     """
     cols = _columns(df, columns)
-    estimates = long_form(df, cols).groupBy("column_name").agg(
-        F.approx_count_distinct("value", relative_error).cast("long").alias("approx_distinct")
-    )
+    estimates = long_form(_comparable(df, cols), cols).groupBy("column_name").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg("value", lg_entries)).alias("approx_distinct"))
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
-    estimated = names.join(estimates, "column_name", "left").select(
+    return names.join(estimates, "column_name", "left").select(
         "column_name", F.coalesce("approx_distinct", F.lit(0)).cast("long").alias("approx_distinct")
     )
-    rows = estimated.collect()
-    small = [r["column_name"] for r in rows if r["approx_distinct"] < exact_below]
-    table = df.sparkSession.createDataFrame(
-        [(r["column_name"], r["approx_distinct"]) for r in rows], "column_name string, approx_distinct long"
-    )
-    if not small:
-        return table
-    exact = distinct_counts(df, small).withColumnRenamed("distinct_count", "__exact")
-    return table.join(exact, "column_name", "left").select(
-        "column_name", F.coalesce("__exact", "approx_distinct").cast("long").alias("approx_distinct")
-    )
 
 
 def constant_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conntrail.operators.cleaning import clean_connections
 from conntrail.schema import DEFAULT_LAYOUT, RAW_COLUMNS
 from conntrail.sources import log_lines as parse
+from conntrail.sources.delimited import read_log_lines
 from conntrail.sources.parquet import write_parquet
 from conntrail.sources.tables import read_table
-from conntrail.storage import table_path
+from conntrail.storage import materialize, table_path
 
 LOG_LINES = "log_lines"
 
@@ -65,15 +65,22 @@ def ingest_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
     Records with more fields than the header go to a quarantine table with
     their file name, line number and text; the rest are cleaned and stored.
     """
-    # Both tables come from the same parsed records; keeping them for the two
-    # writes parses the lines once (a lost block is recomputed from lineage).
-    records = latest_records(_lines(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        quarantine = records.where(F.col("kind") == "too_many_fields").select("file_name", "line_no", "text")
-        write_parquet(quarantine, table_path(spark, "ingest_quarantine", data_dir))
-        good = records.where(F.col("kind") != "too_many_fields")
-        path = table_path(spark, "ingested_connections", data_dir)
-        write_parquet(clean_records(good), path)
-    finally:
-        records.unpersist()
+    # Both tables come from the same parsed records, stored once.
+    records = materialize(latest_records(_lines(spark, data_dir)), "latest-records")
+    quarantine = records.where(F.col("kind") == "too_many_fields").select("file_name", "line_no", "text")
+    write_parquet(quarantine, table_path(spark, "ingest_quarantine", data_dir))
+    path = table_path(spark, "ingested_connections", data_dir)
+    write_parquet(clean_records(records.where(F.col("kind") != "too_many_fields")), path)
     return spark.read.parquet(path)
+
+
+def clean_log_directory(spark: SparkSession, directory: str, output: str) -> DataFrame:
+    """Clean every pipe-delimited log file below ``directory`` into one Parquet table at ``output``.
+
+    Each file is read by its own header; repeated records and files are kept.
+    An earlier table at ``output`` is replaced. Returns the table as stored.
+    """
+    records = parse.records_by_header(parse.classify_lines(read_log_lines(spark, directory)))
+    cleaned = clean_records(records).select(*DEFAULT_LAYOUT.cleaned_columns())
+    write_parquet(cleaned, output)
+    return spark.read.parquet(output)

@@ -12,7 +12,7 @@ from conntrail.streaming.sources import landing_stream, run_until_caught_up
 
 def clean_stream(
     spark: SparkSession, landing: str, output: str, checkpoint: str, schema: T.StructType,
-    files_per_trigger: int | None = 1,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Append cleaned rows of every landed file to a Parquet table.
 

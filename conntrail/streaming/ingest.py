@@ -1,11 +1,11 @@
 """Load delivered log files continuously, a re-delivery replacing the file's rows.
 
-Each micro-batch parses the deliveries it received with their own headers,
-keeps per file name only the latest delivery, and skips deliveries older than
-one an earlier batch already loaded. Cleaned rows are stored partitioned by
-file name and written with dynamic partition overwrite, so loading a file
-again replaces exactly that file's rows (an upsert by file_name and line_no)
-and a replayed batch rewrites the same partitions with the same rows.
+A delivery may land in several files and several micro-batches, in any order.
+Landed lines are therefore kept, and whenever lines of a file name land, its
+latest delivery is parsed again as a whole by its own header. Cleaned rows are
+stored partitioned by file name and written with dynamic partition overwrite,
+so loading a file again replaces exactly that file's rows, and a replayed
+batch rewrites the same partitions with the same rows.
 """
 
 from __future__ import annotations
@@ -20,12 +20,6 @@ from conntrail.sources import log_lines as parse
 from conntrail.streaming import changelog
 from conntrail.streaming.sources import landing_stream, run_until_caught_up
 
-LOADED_SCHEMA = T.StructType([
-    T.StructField("file_name", T.StringType()),
-    T.StructField("arrived_at", T.TimestampType()),
-])
-
-
 def _by_file(df: DataFrame, path: str) -> None:
     (
         df.write.mode("overwrite")
@@ -37,50 +31,51 @@ def _by_file(df: DataFrame, path: str) -> None:
 
 def ingest_stream(
     spark: SparkSession, landing: str, output: str, checkpoint: str, schema: T.StructType,
-    files_per_trigger: int | None = 1,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Cleaned records of the latest delivery of every file name landed so far."""
     base = output.rstrip("/")
-    loaded_path, table_path, quarantine_path = f"{base}/loaded", f"{base}/table", f"{base}/quarantine"
+    lines_path, table_path, quarantine_path = f"{base}/lines", f"{base}/table", f"{base}/quarantine"
 
-    # An empty entry before the first batch, so the log always exists.
-    changelog.write_batch(spark.createDataFrame([], LOADED_SCHEMA), loaded_path, -1)
+    # An empty entry before the first batch, so the store always exists.
+    changelog.write_batch(spark.createDataFrame([], schema), lines_path, -1)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        classified = parse.classify_lines(batch).where(F.col("latest_delivery"))
-        earlier = changelog.read_batches(spark, loaded_path, LOADED_SCHEMA).where(
-            F.col(changelog.BATCH) < int(batch_id)
-        )
-        newest = earlier.groupBy("file_name").agg(F.max("arrived_at").alias("__loaded_at"))
-        classified = classified.join(newest, "file_name", "left").where(
-            F.col("__loaded_at").isNull() | (F.col("arrived_at") >= F.col("__loaded_at"))
-        )
-        records = parse.records_by_header(classified)
+        changelog.write_batch(batch, lines_path, batch_id)
+        landed = changelog.read_batches(spark, lines_path, schema).where(F.col(changelog.BATCH) <= int(batch_id))
+        touched = landed.where(F.col(changelog.BATCH) == int(batch_id)).select("file_name").distinct()
+        files = landed.drop(changelog.BATCH).join(touched, "file_name", "left_semi")
+        records = parse.records_by_header(parse.classify_lines(files).where(F.col("latest_delivery")))
         good = clean_records(records.where(F.col("kind") != "too_many_fields"), keep=("arrived_at",))
         _by_file(good, table_path)
-        bad = records.where(F.col("kind") == "too_many_fields").select("file_name", "line_no", "text")
+        bad = records.where(F.col("kind") == "too_many_fields").select("file_name", "arrived_at", "line_no", "text")
         _by_file(bad, quarantine_path)
-        changelog.write_batch(classified.select("file_name", "arrived_at").distinct(), loaded_path, batch_id)
 
     writer = landing_stream(spark, landing, schema, files_per_trigger).writeStream.foreachBatch(load)
     run_until_caught_up(writer, checkpoint)
     empty = spark.createDataFrame([], schema)
     table_schema = clean_records(parse.records_by_header(parse.classify_lines(empty)), keep=("arrived_at",)).schema
-    return loaded_table(spark, table_path, loaded_path, table_schema)
+    rows = _latest(spark, table_path, lines_path, table_schema, schema)
+    return rows.select("file_name", "line_no", *DEFAULT_LAYOUT.cleaned_columns())
+
+
+def quarantined_rows(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
+    """Records set aside from each file's latest delivery: file_name, line_no and text."""
+    base = output.rstrip("/")
+    stored = T.StructType([schema[c] for c in ("file_name", "arrived_at", "line_no")]).add("text", "string")
+    return _latest(spark, f"{base}/quarantine", f"{base}/lines", stored, schema).select("file_name", "line_no", "text")
 
 
-def loaded_table(spark: SparkSession, path: str, loaded_path: str, table_schema: T.StructType) -> DataFrame:
-    """The rows of each file's latest loaded delivery, file_name and line_no first.
+def _latest(spark: SparkSession, path: str, lines_path: str, stored: T.StructType, schema: T.StructType) -> DataFrame:
+    """Stored rows that come from the latest delivery of their file.
 
-    Rows stored from an earlier delivery of a file whose latest delivery
-    brought no records are left out. The schema is given so that file names
+    A delivery that brought no such rows leaves the folder of an earlier one
+    behind; its rows are left out here. The schema is given so that file names
     stay text instead of being read back from the partition folders as numbers.
     """
-    columns = DEFAULT_LAYOUT.cleaned_columns()
-    df = spark.read.schema(table_schema).option("basePath", path).parquet(path)
-    latest = changelog.read_batches(spark, loaded_path, LOADED_SCHEMA).groupBy("file_name").agg(
+    df = spark.read.schema(stored).option("basePath", path).parquet(path)
+    latest = changelog.read_batches(spark, lines_path, schema).groupBy("file_name").agg(
         F.max("arrived_at").alias("__latest")
     )
     # One row per delivered file name.
-    current = df.join(latest, "file_name").where(F.col("arrived_at") == F.col("__latest"))
-    return current.select("file_name", "line_no", *columns)
+    return df.join(latest, "file_name").where(F.col("arrived_at") == F.col("__latest"))

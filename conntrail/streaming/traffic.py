@@ -20,7 +20,7 @@ COUNTS_SCHEMA = T.StructType([
 
 def traffic_per_minute_stream(
     spark: SparkSession, landing: str, output: str, checkpoint: str, schema: T.StructType,
-    files_per_trigger: int | None = 1,
+    files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Rows with a uid per (minute, label), updated as rows land.
 

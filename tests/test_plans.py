@@ -37,9 +37,15 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "id_orig_h" in scan and "id_resp_h" in scan and "duration" not in scan
 
 
-def test_prefix_split_is_pushed_down(spark, sf001):
+def test_filters_on_raw_columns_reach_the_scan(spark, sf001):
     from pyspark.sql import functions as F
 
-    df = cleaning.cleaned_log(spark, sf001).where(F.col("service") == "dns")
+    from conntrail.sources.tables import read_raw_log
+
+    df = read_raw_log(spark, sf001).where(F.col("service") == "dns")
     scan = [line for line in _plan(df).splitlines() if "FileScan parquet" in line][0]
-    assert "PushedFilters" in scan
+    assert "EqualTo(service,dns)" in scan
+
+
+def test_cleaning_has_no_exchange(spark, sf001):
+    assert "Exchange" not in _plan(cleaning.cleaned_log(spark, sf001))

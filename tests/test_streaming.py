@@ -29,10 +29,26 @@ def test_redelivery_replaces_and_empty_redelivery_clears(spark, tmp_path):
     _land(spark, landing, [(6, "b", 1, HEADER, t0), (7, "b", 2, "9|C9|10.0.0.9|udp|Benign", t0)])
     second = ingest.ingest_stream(spark, landing, out, ckpt, schema)
     assert {(r["file_name"], r["uid"]) for r in second.collect()} == {("b", "C2")}
-    quarantine = spark.read.parquet(out + "/quarantine").collect()
+    quarantine = ingest.quarantined_rows(spark, out, schema).collect()
     assert [(r["file_name"], r["line_no"]) for r in quarantine] == [("b", 3)]
 
 
+def test_delivery_in_parts_is_parsed_as_a_whole(spark, tmp_path):
+    # A made-up delivery whose second half lands first; its clean re-delivery empties the quarantine.
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    t1, t2 = (dt.datetime(2025, 3, 3, h) for h in (1, 2))
+    schema = spark.createDataFrame([], LINES).schema
+    _land(spark, landing, [(2, "a", 3, "2|C2|10.0.0.2|udp|Benign", t1), (3, "a", 4, "3|C3|10.0.0.3|udp|Benign|extra", t1)])
+    ingest.ingest_stream(spark, landing, out, ckpt, schema)
+    _land(spark, landing, [(0, "a", 1, HEADER, t1), (1, "a", 2, "1|C1|10.0.0.1|tcp|Benign", t1)])
+    rows = ingest.ingest_stream(spark, landing, out, ckpt, schema).collect()
+    assert {(r["uid"], r["source_ip"]) for r in rows} == {("C1", "10.0.0.1"), ("C2", "10.0.0.2")}
+    assert [r["line_no"] for r in ingest.quarantined_rows(spark, out, schema).collect()] == [4]
+    _land(spark, landing, [(4, "a", 1, HEADER, t2), (5, "a", 2, "1|C1|10.0.0.1|tcp|Benign", t2)])
+    assert ingest.ingest_stream(spark, landing, out, ckpt, schema).count() == 1
+    assert ingest.quarantined_rows(spark, out, schema).count() == 0
+
+
 def test_late_row_is_counted_in_earlier_frames(spark, tmp_path):
     from conntrail.schema import RAW_COLUMNS
     from conntrail.streaming import activity
