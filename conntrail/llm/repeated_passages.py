@@ -104,26 +104,26 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     whole document ends up empty. Rows that repeat both key and text count as
     one and keep the same text; NULL and empty texts stay as they are.
     """
-    rows = documents.withColumn("_row", F.xxhash64(F.lit(1), key, text))
-    plain = rows.select(F.col("_row").alias("row"), F.col(text).alias("text")).filter("text != ''")
+    rows = documents.withColumn("__row", F.xxhash64(F.lit(1), key, text))
+    plain = rows.select(F.col("__row").alias("row"), F.col(text).alias("text")).filter("text != ''")
     spark = documents.sparkSession
     often = _chunks(plain).groupBy("digest").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     wanted = spark.sparkContext.broadcast(bit_table(often, F.col("digest")))
-    names = rows.select("_row", F.col(key).alias("_key")).distinct()
-    chunks = materialize(_chunks(plain, wanted).distinct().join(names, F.col("row") == F.col("_row")).drop("_row"), "repeated-chunks")
-    place = F.struct("_key", "row", "start")
+    names = rows.select("__row", F.col(key).alias("__key")).distinct()
+    chunks = materialize(_chunks(plain, wanted).distinct().join(names, F.col("row") == F.col("__row")).drop("__row"), "repeated-chunks")
+    place = F.struct("__key", "row", "start")
     owners = chunks.groupBy("digest").agg(F.min(place).alias("owner"))
     later = chunks.join(owners, "digest").filter(~place.eqNullSafe(F.col("owner")))
-    spans = later.groupBy("row").agg(F.collect_list("start").alias("_starts"), F.collect_list("end").alias("_ends"))
+    spans = later.groupBy(F.col("row").alias("__cut")).agg(F.collect_list("start").alias("__starts"), F.collect_list("end").alias("__ends"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts, removed = [], []
-            for value, starts, ends in zip(batch[text], batch.pop("_starts"), batch.pop("_ends"), strict=True):
+            for value, starts, ends in zip(batch[text], batch.pop("__starts"), batch.pop("__ends"), strict=True):
                 left, found = (value, []) if starts is None else cut_passages(value, starts, ends, words)
                 texts.append(left)
                 removed.append(sum(b - a for a, b in found))
             yield batch.assign(**{text: pd.Series(texts, index=batch.index, dtype=object), "_removed": removed})
 
-    joined = rows.join(spans, F.col("_row") == F.col("row"), "left").drop("_row", "row")
+    joined = rows.join(spans, F.col("__row") == F.col("__cut"), "left").drop("__row", "__cut")
     return joined.mapInPandas(cut, StructType([*documents.schema.fields]).add("_removed", "long"))

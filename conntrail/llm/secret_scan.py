@@ -95,5 +95,6 @@ def join_findings(documents: DataFrame, ledger: DataFrame, text: str = "text", r
         .filter(F.exists("rules", lambda rule: F.substring_index(rule, "@", 1) == F.col("span.kind")))
         .groupBy("blob").agg(F.collect_set("span").alias("_spans"))
     )
-    joined = documents.withColumn("_blob", _address(text)).join(hits, F.col("_blob") == F.col("blob"), "left")
-    return joined.withColumn("_spans", F.coalesce("_spans", F.array().cast(FINDINGS))).drop("_blob", "blob")
+    hits = hits.withColumnRenamed("blob", "_hit")
+    joined = documents.withColumn("_blob", _address(text)).join(hits, F.col("_blob") == F.col("_hit"), "left")
+    return joined.withColumn("_spans", F.coalesce("_spans", F.array().cast(FINDINGS))).drop("_blob", "_hit")

@@ -23,7 +23,7 @@ SECRET = "[secret]"
 
 def _numbered(docs: DataFrame) -> DataFrame:
     """Rows with a number of their own content: ids may repeat or be missing."""
-    return docs.withColumn("_row", F.xxhash64("doc_id", "source", "text"))
+    return docs.withColumn("__row", F.xxhash64("doc_id", "source", "text"))
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,10 +37,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Documents without words are no copies of each other; repeated rows are.
     """
     rows = _numbered(docs)
-    groups = similarity_join.near_duplicate_groups(rows, "_row", words=5, threshold=0.8)
-    ids = rows.select("_row", "doc_id").distinct()
-    first = groups.join(ids, "_row").groupBy("component_id").agg(F.min(F.struct("doc_id", "_row")).alias("first"))
-    kept = rows.join(first.select("first._row"), "_row", "left_semi").dropDuplicates(["_row"])
+    groups = similarity_join.near_duplicate_groups(rows, "__row", words=5, threshold=0.8)
+    ids = rows.select("__row", "doc_id").distinct()
+    first = groups.join(ids, "__row").groupBy("component_id").agg(F.min(F.struct("doc_id", "__row")).alias("first"))
+    kept = rows.join(first.select("first.__row"), "__row", "left_semi").dropDuplicates(["__row"])
     return kept.select(docs.columns)
 
 
@@ -59,10 +59,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A document that the mix takes in part counts if at least half of it is taken.
     """
     rows = _numbered(docs)
-    sized = rows.select("_row", "source", mixing.count_words(F.col("text")).alias("size"))
-    taken = mixing.taken_words(sized, key="_row").groupBy("key").agg((F.sum("taken") / F.greatest(F.sum("size"), F.lit(1))).alias("share"))
-    times = taken.select(F.col("key").alias("_row"), F.round("share").cast("int").alias("_times")).filter("_times > 0")
-    return rows.join(times, "_row").withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(docs.columns)
+    sized = rows.select("__row", "source", mixing.count_words(F.col("text")).alias("size"))
+    taken = mixing.taken_words(sized, key="__row").groupBy("key").agg((F.sum("taken") / F.greatest(F.sum("size"), F.lit(1))).alias("share"))
+    times = taken.select(F.col("key").alias("__row"), F.round("share").cast("int").alias("__times")).filter("__times > 0")
+    return rows.join(times, "__row").withColumn("__time", F.explode(F.sequence(F.lit(1), F.col("__times")))).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
