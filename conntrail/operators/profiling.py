@@ -75,8 +75,10 @@ def approx_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None,
     read once and no value is shuffled.
     """
     cols = _columns(df, columns)
+    # Sketches skip empty text, so every value gets a prefix; NULL stays NULL.
+    value = F.concat(F.lit("="), "value")
     estimates = long_form(_comparable(df, cols), cols).groupBy("column_name").agg(
-        F.theta_sketch_estimate(F.theta_sketch_agg("value", lg_entries)).alias("approx_distinct"))
+        F.theta_sketch_estimate(F.theta_sketch_agg(value, lg_entries)).alias("approx_distinct"))
     names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
     return names.join(estimates, "column_name", "left").select(
         "column_name", F.coalesce("approx_distinct", F.lit(0)).cast("long").alias("approx_distinct")

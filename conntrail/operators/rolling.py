@@ -12,8 +12,9 @@ Two strategies compute the same values:
 ``per_second`` (default)
     Rows are first aggregated to one row per (key, second) with a map-side
     partial aggregate, so a host that makes thousands of connections a second
-    costs one row per second; features of several keys share that one pass. The trailing frames run over that table in
-    partitions of (key, time chunk); each chunk also receives the last
+    costs one row per second; each key has such a table, which all its features
+    share. The trailing frames run over that table in partitions of
+    (key, time chunk); each chunk also receives the last
     ``max window`` seconds of the chunk before it as context rows, so no
     partition grows with a key's total history and a hot key is spread over
     many tasks. The per-second results are joined back to the rows with
@@ -234,10 +235,10 @@ def _per_second_strategy(df: DataFrame, features: Sequence[RollingFeature], time
     groups = list(by_key.items())
     sec = "__sec"
     base = df.withColumn(sec, epoch_seconds(F.col(time_col)))
-    table = _grouped_table(base, groups, time_col)
     out = base
-    for index, (key, group) in enumerate(groups):
-        part = _group_slice(table, index, group).withColumnsRenamed({"__k": "__jk", "__t": "__jt"})
+    for key, group in groups:
+        # Each key has its own per-second table, so no row is read for another key.
+        part = _group_slice(_grouped_table(base, [(key, group)], time_col), 0, group).withColumnsRenamed({"__k": "__jk", "__t": "__jt"})
         out = out.join(
             part,
             F.col(key).eqNullSafe(F.col("__jk")) & F.col(sec).eqNullSafe(F.col("__jt")),
@@ -265,20 +266,6 @@ def add_rolling_features(
     raise ValueError(f"unknown strategy {strategy!r}")
 
 
-def rolling_aggregate(
-    column: str,
-    partition_by: str | None = None,
-    operation: str = "count",
-    timestamp_col: str = "dt",
-    window_in_minutes: int = 1,
-) -> Column:
-    """A single trailing aggregate as a window expression over the raw rows."""
-    f = RollingFeature("x", column, operation, window_in_minutes, partition_by)
-    w = trailing_window(f.partition_key, epoch_seconds(F.col(timestamp_col)), f.minutes)
-    agg = {"count": F.count, "sum": F.sum, "avg": F.avg}[operation]
-    return agg(_value(f)).over(w)
-
-
 def source_activity(df: DataFrame, strategy: str = "per_second") -> DataFrame:
     """Connections per source in the previous minute and 30 minutes."""
     return add_rolling_features(df, SOURCE_ACTIVITY, strategy=strategy)

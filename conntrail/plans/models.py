@@ -31,8 +31,10 @@ def model_rows(spark: SparkSession, data_dir: str, name: str = MAIN_LOG) -> Data
 
 
 def host_splits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Stored model rows split into train and test hosts."""
-    rows = materialize(model_rows(spark, data_dir), "model_rows")
+    """Stored model rows split into train and test hosts, with the columns that the models read."""
+    roles = encoding.DEFAULT_ROLES, encoding.CATEGORICAL_ONLY
+    used = dict.fromkeys(["uid", "source_ip", "split", "good", *(c for r in roles for c in (*r.categorical, *r.numeric))])
+    rows = materialize(model_rows(spark, data_dir).select(*used), "model_rows")
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
 
 
@@ -61,8 +63,8 @@ def one_hot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def assembled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's feature array for every usable train and test row."""
     rows = model_rows(spark, data_dir)
-    train = rows.where(F.col("split") == "train")
-    encoders = encoding.fit_encoders(train, encoding.DEFAULT_ROLES.as_given())
+    # The encoders learn categories alone, so they need no trailing features.
+    encoders = encoding.fit_encoders(labels.train_rows(cleaned_log(spark, data_dir)), encoding.DEFAULT_ROLES.as_given())
     kept = encoders.transform(rows.where(F.col("split") != "neither"))
     return kept.select("uid", "split", "good", vector_to_array("features").alias("features"))
 

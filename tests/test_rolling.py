@@ -105,10 +105,7 @@ def test_later_rows_do_not_change_earlier_counts(spark):
     assert all(a[k] == b[k] for k in a)
 
 
-def test_single_expression_and_source_preset(spark):
+def test_source_preset(spark):
     df = _frame(spark, EDGES)
-    expr = df.withColumn("c", rolling.rolling_aggregate("source_ip", window_in_minutes=1))
-    got = {r["uid"]: r["c"] for r in expr.collect()}
-    assert got == {k: v[0] for k, v in EXPECTED.items()}
     preset = {r["uid"]: r["source_ip_count_last_30_min"] for r in rolling.source_activity(df).collect()}
     assert preset == {k: v[3] for k, v in EXPECTED.items()}
