@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conntrail.functions.time import epoch_seconds
-from conntrail.operators import rolling
+from conntrail.operators import contacts, rolling
 from conntrail.plans.cleaning import MAIN_LOG, cleaned_log
 from conntrail.sources.parquet import write_parquet
 from conntrail.storage import table_path
@@ -114,3 +114,23 @@ def peak_source_activity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.timestamp_seconds(F.min("second")).alias("first_seen"),
         F.timestamp_seconds(F.max("second")).alias("last_seen"),
     )
+
+
+def source_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows plus how many addresses and ports their source contacted in
+    the previous 1 and 30 minutes, which exposes scans; stored as Parquet."""
+    df = contacts.add_fan_out(
+        cleaned_log(spark, data_dir),
+        {"distinct_dest_ips": "destination_ip", "distinct_dest_ports": "destination_port"},
+        {"last_min": 1, "last_30_min": 30})
+    return _stored(spark, df, "source_fan_out", data_dir)
+
+
+def attack_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each source's labelled connections merged into episodes, for incident review."""
+    return contacts.attack_episodes(cleaned_log(spark, data_dir))
+
+
+def beaconing_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly each source contacts each destination; malware calls its server like clockwork."""
+    return contacts.beaconing_channels(cleaned_log(spark, data_dir))

@@ -8,6 +8,9 @@ skipped, and the jobs report how many.
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,13 +18,15 @@ from pyspark.sql import functions as F
 
 from conntrail.models import encoding, forest
 from conntrail.operators import labels, rolling
+from conntrail.operators.ranking import global_position
 from conntrail.plans.cleaning import HOLDOUT_LOG, MAIN_LOG, cleaned_log
 from conntrail.plans.features import feature_rows
 from conntrail.schema import MODEL_CATEGORIES
 from conntrail.sources.parquet import write_parquet
-from conntrail.storage import materialize, table_path
+from conntrail.storage import keep_only_result, materialize, table_path
 
 TRIAL_TREES = (30, 40, 50)
+FOLDS = 5
 
 
 def model_rows(spark: SparkSession, data_dir: str, name: str = MAIN_LOG) -> DataFrame:
@@ -30,11 +35,16 @@ def model_rows(spark: SparkSession, data_dir: str, name: str = MAIN_LOG) -> Data
     return rows.transform(labels.binary_label).transform(labels.split_by_prefix)
 
 
-def host_splits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Stored model rows split into train and test hosts, with the columns that the models read."""
+def stored_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model rows with the columns that the models read, stored."""
     roles = encoding.DEFAULT_ROLES, encoding.CATEGORICAL_ONLY
-    used = dict.fromkeys(["uid", "source_ip", "split", "good", *(c for r in roles for c in (*r.categorical, *r.numeric))])
-    rows = materialize(model_rows(spark, data_dir).select(*used), "model_rows")
+    used = dict.fromkeys(["uid", "source_ip", "split", "good", "detailed_label", *(c for r in roles for c in (*r.categorical, *r.numeric))])
+    return materialize(model_rows(spark, data_dir).select(*used), "model_rows")
+
+
+def host_splits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Stored model rows split into train and test hosts."""
+    rows = stored_model_rows(spark, data_dir)
     return rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
 
 
@@ -92,6 +102,7 @@ def _train_and_score(spark: SparkSession, data_dir: str, roles: encoding.Feature
     return train, test, splits, model, forest.score(model, splits.test)
 
 
+@keep_only_result
 def train_benign_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest on one-hot categories, measures and source activity; holdout
     ROC and PR areas with row counts."""
@@ -99,12 +110,14 @@ def train_benign_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(train, test, splits, scored)
 
 
+@keep_only_result
 def train_categorical_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest on one-hot categories alone, every level kept."""
     train, test, splits, _, scored = _train_and_score(spark, data_dir, encoding.CATEGORICAL_ONLY)
     return _report(train, test, splits, scored)
 
 
+@keep_only_result
 def score_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out hosts' connections scored by the forest trained on the others."""
     _, _, _, _, scored = _train_and_score(spark, data_dir, encoding.DEFAULT_ROLES)
@@ -128,6 +141,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "slot int, feature string, importance double")
 
 
+@keep_only_result
 def tune_forest_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """One forest per tree count on the same encoded splits; best and worst
     trial per metric, the lowest trial number winning ties.
@@ -159,6 +173,53 @@ def tune_forest_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@keep_only_result
+def _tested_fold(rows: DataFrame, fold: int) -> DataFrame:
+    """Report on one fold's hosts, scored by a forest trained on all others."""
+    train, test = rows.where(F.col("fold") != fold), rows.where(F.col("fold") == fold)
+    splits = forest.encode_splits(train, test, encoding.DEFAULT_ROLES)
+    report = _report(train, test, splits, forest.score(forest.fit_forest(splits), splits.test))
+    hosts = test.agg(F.count_distinct("source_ip").alias("hosts"))
+    return hosts.crossJoin(report).select(F.lit(fold).alias("fold"), "hosts", "train_rows", "test_rows", "skipped_test_rows", "roc", "pr")
+
+
+@keep_only_result
+def cross_validate_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the forest on every host in turn: five folds, each scored by a forest of the other four.
+
+    Hosts are dealt in order of their rarer class, then of their rows, so that
+    every fold gets hosts of both classes and a like share of the large ones.
+    """
+    rows = stored_model_rows(spark, data_dir).where(F.col("source_ip").isNotNull())
+    hosts = rows.groupBy("source_ip").agg(F.count(F.lit(1)).alias("n"), F.sum("good").alias("benign"))
+    dealt = global_position(hosts, [F.least("benign", F.col("n") - F.col("benign")).desc(), F.col("benign").desc(), F.col("n").desc(), F.col("source_ip").asc()])
+    folds = dealt.select("source_ip", (F.col("position") % FOLDS + 1).cast("int").alias("fold"))
+    rows = materialize(rows.join(folds, "source_ip"), "folded_rows")
+    return reduce(DataFrame.unionByName, [_tested_fold(rows, fold) for fold in range(1, FOLDS + 1)])
+
+
+@keep_only_result
+def train_attack_family_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest that names a connection's attack family; per family its rows, hits, precision and recall on held-out hosts."""
+    family = F.coalesce("detailed_label", F.lit("missing"))
+    train, test = (rows.withColumn("family", family) for rows in host_splits(spark, data_dir))
+    splits = forest.encode_splits(train, test, encoding.DEFAULT_ROLES, keep=["family"])
+    index = StringIndexer(inputCol="family", outputCol="family_index").fit(splits.train)
+    model = forest.forest(label="family_index").fit(index.transform(splits.train))
+    named = IndexToString(inputCol="prediction", outputCol="predicted", labels=index.labels)
+    scored = materialize(named.transform(model.transform(splits.test)).select("family", "predicted"), "named_families")
+    zero, one = F.lit(0), F.lit(1)
+    hit = (F.col("family") == F.col("predicted")).cast("int")
+    part = lambda rows, name, *values: rows.select(name.alias("family"), *(
+        v.alias(c) for v, c in zip(values, ("train_rows", "test_rows", "predicted_rows", "hits"), strict=True)))
+    counted = (
+        part(splits.train, F.col("family"), one, zero, zero, zero)
+        .unionByName(part(scored, F.col("family"), zero, one, zero, hit))
+        .unionByName(part(scored, F.col("predicted"), zero, zero, one, zero))
+        .groupBy("family").agg(*(F.sum(c).alias(c) for c in ("train_rows", "test_rows", "predicted_rows", "hits"))))
+    return counted.withColumn("precision", F.try_divide("hits", "predicted_rows")).withColumn("recall", F.try_divide("hits", "test_rows"))
+
+
 def unseen_category_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout rows with a category value the main capture's training rows never have."""
     train = cleaned_log(spark, data_dir, MAIN_LOG).where(F.col("source_ip").isNotNull())

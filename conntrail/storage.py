@@ -7,10 +7,16 @@ import hashlib
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+P = ParamSpec("P")
+_steps: ContextVar[list[str] | None] = ContextVar("intermediate tables of the running job", default=None)
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -59,5 +65,35 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
+    if (steps := _steps.get()) is not None:
+        steps.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def keep_only_result(job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Store the DataFrame that ``job`` returns and remove the intermediate tables it made.
+
+    For jobs whose result is much smaller than what they store on the way. The
+    job runs when it is called; only tables that ``materialize`` wrote during
+    this call are removed. Jobs can be nested.
+    """
+    @wraps(job)
+    def run(*args: P.args, **options: P.kwargs) -> DataFrame:
+        steps: list[str] = []
+        outer = _steps.set(steps)
+        try:
+            result = job(*args, **options)
+            spark = result.sparkSession
+            path = scratch_path(spark, job.__name__)
+            result.write.parquet(path)
+        finally:
+            _steps.reset(outer)
+        for step in steps:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(step)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        if (above := _steps.get()) is not None:
+            above.append(path)
+        return spark.read.parquet(path)
+
+    return run

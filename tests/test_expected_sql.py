@@ -51,6 +51,9 @@ JOBS = {
     "destination_port_counts": features.destination_port_counts,
     "burst_connections": features.burst_connections,
     "peak_source_activity": features.peak_source_activity,
+    "source_fan_out": features.source_fan_out,
+    "attack_episodes": features.attack_episodes,
+    "beaconing_channels": features.beaconing_channels,
 }
 
 
