@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from conntrail.storage import materialize
+from conntrail.storage import keep_only_result, materialize
 
 
+@keep_only_result
 def connected_components(edges: DataFrame, rounds: int = 60) -> DataFrame:
     """node and component (the smallest node reachable) for every node with an edge.
 

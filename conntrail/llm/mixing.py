@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from conntrail.storage import materialize
+from conntrail.storage import keep_only_result, materialize
 
 BLOCK_TOKENS = 128
 EPOCHS = 3
@@ -119,6 +119,7 @@ def mix_sources(documents: DataFrame, key: str = "doc_id", source: str = "source
     return placed, pieces
 
 
+@keep_only_result
 def taken_words(documents: DataFrame, **options: object) -> DataFrame:
     """How many tokens the mix takes of every document: key, size, source_size, target, taken."""
     placed, pieces = mix_sources(documents, **options)

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from conntrail.storage import materialize
+from conntrail.storage import keep_only_result, materialize
 
 SHARD = 8192  # vectors in a graph
 LINKS = 16  # neighbours a new node starts with; its row has room for two to three times as many
@@ -157,6 +157,7 @@ def build_index(vectors: DataFrame, members: int) -> DataFrame:
         build, "shard string, width int, vectors binary, ids array<long>, sizes array<int>, layers binary, links array<binary>")
 
 
+@keep_only_result
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, key: str = "vec_id", vector: str = "embedding", count: int = 5) -> DataFrame:
     """query_id, rank, ``key`` and score (cosine) of the ``count`` nearest rows found per query.
 

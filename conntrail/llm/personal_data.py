@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from conntrail.llm.text_spans import find_spans, ranked
-from conntrail.storage import materialize
+from conntrail.storage import keep_only_result, materialize
 
 # Possessive quantifiers and lookbehinds keep long texts linear; they accept
 # what the plain patterns accept.
@@ -110,6 +110,19 @@ def learn_patterns(scanned: DataFrame, instances: DataFrame, rounds: int = 3, su
     return scores.filter(F.col("score") >= confidence)
 
 
+@keep_only_result
+def contextual_spans(rows: DataFrame) -> DataFrame:
+    """row and contextual: what learnt patterns announce in ``rows`` (row and text)."""
+    holding = rows.filter(F.col("text").rlike(r"[0-9]|@")).dropDuplicates(["row"]).withColumn("fixed", fixed_spans(F.col("text")))
+    holding = materialize(holding, "identifier-texts")
+    instances = materialize(_instances(holding), "identifier-instances")
+    return (
+        instances.filter(~F.col("seed")).join(learn_patterns(holding, instances), "pattern", "left_semi")
+        .groupBy("row").agg(F.collect_set(F.struct(
+            F.col("start"), F.lit(len(KINDS)).alias("rank"), F.col("end"), F.lit("context").alias("kind"))).alias("contextual"))
+    )
+
+
 def find_personal_data(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every row's personal data: ``key``, fixed spans and contextual spans.
 
@@ -120,14 +133,6 @@ def find_personal_data(documents: DataFrame, key: str = "doc_id", text: str = "t
     # Rows are matched by key and text digest, as keys may repeat or be NULL.
     rows = rows.withColumn("row", F.xxhash64("key", "text"))
     scanned = rows.withColumn("fixed", fixed_spans(F.col("text")))
-    holding = rows.filter(F.col("text").rlike(r"[0-9]|@")).dropDuplicates(["row"]).withColumn("fixed", fixed_spans(F.col("text")))
-    holding = materialize(holding, "identifier-texts")
-    instances = materialize(_instances(holding), "identifier-instances")
-    found = (
-        instances.filter(~F.col("seed")).join(learn_patterns(holding, instances), "pattern", "left_semi")
-        .groupBy("row").agg(F.collect_set(F.struct(
-            F.col("start"), F.lit(len(KINDS)).alias("rank"), F.col("end"), F.lit("context").alias("kind"))).alias("contextual"))
-    )
     empty = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
-    return scanned.drop("text").join(found, "row", "left").select(
+    return scanned.drop("text").join(contextual_spans(rows), "row", "left").select(
         F.col("key").alias(key), "fixed", F.coalesce("contextual", empty).alias("contextual"))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from conntrail.llm.components import connected_components
 from conntrail.llm.filters import allowed, bit_table
 from conntrail.llm.shingles import WordHashes, mix, shingle_set
-from conntrail.storage import materialize
+from conntrail.storage import keep_only_result, materialize
 
 WORDS = 3
 THRESHOLD = 0.9
@@ -185,6 +185,7 @@ def _compare(threshold: float):
     return run
 
 
+@keep_only_result
 def _verified(documents: DataFrame, links: DataFrame, words: int, threshold: float) -> DataFrame:
     """The links whose shingle sets are similar enough."""
     ends = links.select(F.explode(F.array("a", "b")).alias("node"))
@@ -210,6 +211,7 @@ def _verified(documents: DataFrame, links: DataFrame, words: int, threshold: flo
     return links.join(a, "a").join(b, "b").select("a", "b", enough.alias("linked"))
 
 
+@keep_only_result
 def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS,
                           threshold: float = THRESHOLD) -> DataFrame:
     """key, n_shingles and component_id (the smallest key reachable by links) of every row.
@@ -244,7 +246,7 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
         ordered = rows.repartition("bucket").sortWithinPartitions("bucket")
         return materialize(ordered.mapInPandas(_compare(threshold), "a long, b long").distinct(), "candidate-links")
 
-    checked = materialize(_verified(rows, compared(candidates), words, threshold), "links")
+    checked = _verified(rows, compared(candidates), words, threshold)
     links = checked.filter("linked").select("a", "b")
     groups = connected_components(links)
     if not checked.filter("NOT linked").isEmpty():
