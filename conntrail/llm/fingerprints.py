@@ -16,9 +16,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from conntrail.operators.ranking import global_position
+from conntrail.storage import materialize
+
 SAMPLES = 64
 _SCALE = float(1 << 32)
 
@@ -65,3 +68,56 @@ def likeness(a: Column, b: Column) -> Column:
 def as_text(marks: Column) -> Column:
     """Marks as a hexadecimal string, six digits for each filled bin."""
     return F.array_join(F.transform(marks, lambda m: F.lpad(F.hex(m), 6, "0")), "")
+
+
+def _edited(text: Column, following: Column) -> Column:
+    """``text`` with its second half replaced by as much of the start of ``following``."""
+    half = F.floor(F.char_length(text) / 2).cast("int")
+    return F.concat(F.substring(text, F.lit(1), F.char_length(text) - half), F.substring(following, F.lit(1), half))
+
+
+def compare_edited(documents: DataFrame, key: str = "doc_id", text: str = "text", block_bits: int = 10) -> DataFrame:
+    """Marks of every text, of its edited version and of the next text by descending key.
+
+    The edited version has its second half replaced by the start of the next
+    text; the first text follows the last. Returns key, n_chars, edited_sha256,
+    own, changed and following, one row per input row. NULL texts count as
+    empty and have no marks; NULL keys come last; rows that repeat a key follow
+    each other by text. An empty table gives an empty result.
+    """
+    # Neighbouring keys share a block, so one shuffle of the texts brings all but
+    # each block's last to the text that follows. Both uses of ``rows`` need the
+    # same columns and no NULL filters, so that they read that one shuffle.
+    block = F.coalesce(F.shiftright(F.col(key).cast("long"), block_bits), F.lit(-(1 << 62)))
+    down = Window.partitionBy("block").orderBy(F.desc("key"), "text")
+    rows = documents.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"), block.alias("block"))
+    rows = rows.withColumn("spot", F.row_number().over(down)).withColumn("next_text", F.lead("text").over(down))
+    edited = _edited(F.col("text"), F.col("next_text"))
+    versions = rows.select("block", "spot", F.explode(F.array(
+        F.struct(F.lit(False).alias("edited"), "text"), F.struct(F.lit(True).alias("edited"), edited.alias("text")))).alias("v"))
+    marks = fingerprint(versions.select("block", "spot", "v.edited", "v.text"), ["block", "spot", "edited"])
+    marks = marks.groupBy("block", "spot").agg(
+        F.first(F.when(~F.col("edited"), F.col("marks")), ignorenulls=True).alias("own"),
+        F.first(F.when(F.col("edited"), F.col("marks")), ignorenulls=True).alias("changed"))
+    last = F.col("next_text").isNull()
+    facts = rows.select(
+        "block", "spot", "key", F.char_length("text").cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
+        last.alias("last"), F.when(last | (F.col("spot") == 1), F.col("text")).alias("border_text"))
+    none = F.array().cast("array<int>")
+    found = facts.join(marks, ["block", "spot"], "left").withColumns({c: F.coalesce(c, none) for c in ("own", "changed")})
+    found = materialize(found, "fingerprints")
+
+    # The last text of a block is followed by the first of the next block.
+    firsts = materialize(global_position(found.filter("spot = 1").select("block", "border_text", "own"), [F.desc("block")]), "block-starts")
+    before = F.pmod(F.col("position") - 2, F.lit(max(firsts.count(), 1))) + 1
+    follows = firsts.select(before.cast("int").alias("position"), F.col("border_text").alias("next_text"), F.col("own").alias("next_own"))
+    ends = found.filter("last").select("block", "border_text").join(firsts.select("block", "position"), "block").join(follows, "position")
+    ends = materialize(ends.select("block", _edited(F.col("border_text"), F.col("next_text")).alias("text"), "next_own"), "block-ends")
+    end_marks = fingerprint(ends, ["block"]).withColumnRenamed("marks", "end_marks")
+    ends = ends.select("block", F.lit(True).alias("last"), F.sha2("text", 256).alias("end_sha256"), "next_own").join(end_marks, "block", "left")
+
+    inside = F.lead("own").over(Window.partitionBy("block").orderBy("spot"))
+    return found.withColumn("inside", inside).join(ends, ["block", "last"], "left").select(
+        F.col("key").alias(key), "n_chars", F.coalesce("edited_sha256", "end_sha256").alias("edited_sha256"), "own",
+        F.when(F.col("last"), F.coalesce("end_marks", none)).otherwise(F.col("changed")).alias("changed"),
+        F.coalesce("inside", "next_own").alias("following"))

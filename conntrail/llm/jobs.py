@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conntrail.llm import (
     fingerprints, main_text, mixing, neighbours, packing, personal_data, quality, repeated_passages, secret_scan, similarity_join,
 )
 from conntrail.llm.text_spans import count_kind, join_spans
-from conntrail.operators.ranking import global_position
 from conntrail.storage import materialize
 
 
@@ -49,52 +48,18 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.taken_words(sized).drop("source").withColumnRenamed("key", "doc_id")
 
 
-def _with_next(documents: DataFrame, block_bits: int = 10) -> DataFrame:
-    """Documents with the text of the next one by descending doc_id, the first after the last.
-
-    Neighbouring ids share a block, so one shuffle brings neighbours together;
-    each block also gets a copy of the document that follows its last.
-    """
-    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.shiftright("doc_id", block_bits).alias("block"))
-    tops = global_position(rows.groupBy("block").agg(F.max("doc_id").alias("top")), [F.desc("block")])
-    tops = materialize(tops, "block-tops")
-    last = tops.agg(F.max("position")).first()[0] or 1
-    follows = tops.select(F.col("top").alias("doc_id"), ((F.col("position") + last - 2) % last + 1).alias("position"))
-    borders = follows.join(tops.select("position", "block"), "position").select("doc_id", "block")
-    copies = rows.drop("block").join(borders, "doc_id").select("doc_id", "text", "block", F.lit(True).alias("copy"))
-    together = rows.withColumn("copy", F.lit(False)).unionByName(copies)
-    down = Window.partitionBy("block").orderBy("copy", F.desc("doc_id"))
-    return together.withColumn("next_text", F.lead("text").over(down)).withColumn("next_id", F.lead("doc_id").over(down))
-
-
 def edited_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of a half-overwritten version, with their likeness.
 
     The edited text has its second half replaced by the start of the next
     document. It should stay more alike than the next document itself.
     """
-    rows = _with_next(_table(spark, data_dir, "documents"))
-    size = F.char_length("text")
-    half = F.floor(size / 2).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), size - half), F.substring("next_text", F.lit(1), half))
-    rows = rows.filter(~F.col("copy")).select("block", "doc_id", "next_id", "text", size.cast("long").alias("n_chars"), edited.alias("edited"))
-    versions = rows.select("block", "doc_id", F.explode(F.array(
-        F.struct(F.lit(False).alias("edited"), "text"), F.struct(F.lit(True).alias("edited"), F.col("edited").alias("text")))).alias("v"))
-    none = F.array().cast("array<int>")
-    marks = fingerprints.fingerprint(versions.select("block", "doc_id", "v.edited", "v.text"), ["block", "doc_id", "edited"])
-    none = F.array().cast("array<int>")
-    marks = marks.groupBy("block", "doc_id").agg(
-        F.coalesce(F.first(F.when(~F.col("edited"), F.col("marks")), ignorenulls=True), none).alias("own"),
-        F.coalesce(F.first(F.when(F.col("edited"), F.col("marks")), ignorenulls=True), none).alias("changed"))
-    facts = rows.select("block", "doc_id", "next_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"))
-    # One query for both sides, so that they share one shuffle of the texts.
-    both = materialize(facts.join(marks, ["block", "doc_id"], "left"), "fingerprints")
-    following = both.select(F.col("doc_id").alias("next_id"), F.coalesce("own", none).alias("following"))
-    own, changed = (F.coalesce(c, none) for c in ("own", "changed"))
-    return both.join(following, "next_id").select(
+    found = fingerprints.compare_edited(_table(spark, data_dir, "documents"))
+    own, changed, following = (F.col(c) for c in ("own", "changed", "following"))
+    return found.select(
         "doc_id", "n_chars", "edited_sha256", fingerprints.as_text(own).alias("fingerprint"),
         fingerprints.as_text(changed).alias("edited_fingerprint"),
-        fingerprints.likeness(own, changed).alias("near_edited"), fingerprints.likeness(own, F.col("following")).alias("near_next"))
+        fingerprints.likeness(own, changed).alias("near_edited"), fingerprints.likeness(own, following).alias("near_next"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
