@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ END = 1
 OPEN = 4096
 GROUP_SEQUENCES = 16384
 GROUP_PIECES = 500_000
-_CACHED_WORDS = 400_000  # per Python worker; only speed depends on it
+_CACHED_WORDS = 1_000_000  # per Python worker; only speed depends on it
 
 
 class WordTokens:
@@ -46,12 +47,18 @@ class WordTokens:
         known = self.known
         if len(known) > _CACHED_WORDS:
             known.clear()
-        new = list({word for words in split for word in words if word not in known})
+        new = list(set().union(*split).difference(known))
         for at in range(0, len(new), 10_000):
             part = new[at : at + 10_000]
             for word, code in zip(part, self.encoder.encode_batch(part, add_special_tokens=False), strict=True):
                 known[word] = np.array(code.ids, "<u4").tobytes()
-        return [b"".join([known[word] for word in words]) for words in split]
+        return [b"".join(map(known.__getitem__, words)) for words in split]
+
+
+@cache
+def _word_tokens(path: str) -> WordTokens:
+    """One encoder per Python worker, so that later tasks find frequent words encoded."""
+    return WordTokens(path)
 
 
 def tokenize(documents: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
@@ -62,7 +69,7 @@ def tokenize(documents: DataFrame, tokenizer: str, key: str = "doc_id", text: st
     """
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words = WordTokens(tokenizer)
+        words = _word_tokens(tokenizer)
         end = np.array([END], "<u4").tobytes()
         for batch in batches:
             for at in range(0, len(batch), 500):
