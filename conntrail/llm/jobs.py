@@ -79,10 +79,16 @@ def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return _table(spark, data_dir, "labels").filter("quality = 1 AND toxic = 0").select("doc_id")
 
 
+def rejected_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids of the documents that reviewers labelled poor or toxic."""
+    return _table(spark, data_dir, "labels").filter("quality = 0 OR toxic = 1").select("doc_id")
+
+
 def accepted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that the language model accepts, with their perplexity and its limit."""
     documents = _table(spark, data_dir, "documents").select("doc_id", "lang", "text")
-    judged = quality.judge(documents, trusted_documents(spark, data_dir), keep=["doc_id", "lang"])
+    judged = quality.judge(
+        documents, trusted_documents(spark, data_dir), rejected_documents(spark, data_dir), keep=["doc_id", "lang"])
     return judged.filter("_accepted").select("doc_id", "lang", F.col("_perplexity").alias("perplexity"), F.col("_limit").alias("limit"))
 
 

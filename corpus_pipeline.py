@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conntrail.llm import mixing, packing, quality, secret_scan, similarity_join
-from conntrail.llm.jobs import trusted_documents
+from conntrail.llm.jobs import rejected_documents, trusted_documents
 from conntrail.llm.text_spans import mask_spans
 from conntrail.storage import materialize
 
@@ -28,7 +28,8 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the language model of trusted text accepts; empty ones stay."""
-    return quality.judge(docs, trusted_documents(spark, sf_dir)).filter("_accepted").select(docs.columns)
+    judged = quality.judge(docs, trusted_documents(spark, sf_dir), rejected_documents(spark, sf_dir))
+    return judged.filter("_accepted").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
