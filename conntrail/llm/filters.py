@@ -17,8 +17,9 @@ def bit_table(keys: DataFrame, key: Column) -> np.ndarray:
     some others through, so an exact join has to follow; none is lost.
     """
     bit = F.pmod(key, F.lit(1 << BITS))
+    # Collected in columns; rows would take far more memory.
     words = keys.groupBy(F.shiftright(bit, 6).cast("int").alias("word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(bit, F.lit(64)).cast("int"))).alias("bits")).toPandas()
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(bit, F.lit(64)).cast("int"))).alias("bits")).toArrow().to_pandas()
     table = np.zeros(1 << (BITS - 6), np.int64)
     table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
     return table
