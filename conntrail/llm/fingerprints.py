@@ -2,14 +2,11 @@
 
 Terms are words, weighted by how often they occur and by the square of their
 length, so that long, telling words count more than articles and particles.
-Each term draws gamma-distributed numbers from its own hash. Terms are dealt
-to bins by hash, and each bin keeps the term with the smallest draw together
-with its quantised weight. Two documents agree in a bin with a probability
-equal to the generalised Jaccard similarity (sum of minima over sum of maxima)
-of their weights there, so the share of agreeing bins estimates it.
-
-Dealing terms to bins evaluates each term once instead of once per sample;
-bins that are empty in both documents are left out of the estimate.
+For every sample, each term of a text draws gamma-distributed numbers from its
+own hash, and the term with the smallest draw stands for the text, together with its
+quantised weight. Two texts agree in a sample with a probability equal to
+the generalised Jaccard similarity (sum of minima over sum of maxima) of
+their weights, so the share of agreeing samples estimates it.
 """
 
 from __future__ import annotations
@@ -33,18 +30,18 @@ def _uniforms(term: Column, seed: int) -> tuple[Column, Column]:
     return part(bits), part(F.shiftright(bits, 32))
 
 
-def _sample(term: Column, weight: Column) -> Column:
-    """The term's draw in the high bits and 16 bits of its sample below, so that the minimum keeps both."""
-    (u1, u2), (u3, u4), (shift, _) = (_uniforms(term, seed) for seed in (1, 2, 3))
+def _sample(term: Column, log_weight: Column, number: int) -> Column:
+    """The term's draw for one sample in the high bits and 16 bits of its sample below, so that the minimum keeps both."""
+    (u1, u2), (u3, u4), (shift, _) = (_uniforms(term, 3 * number + seed) for seed in (1, 2, 3))
     r, c = -F.log(u1 * u2), -F.log(u3 * u4)
-    step = F.floor(F.log(weight) / r + shift)
+    step = F.floor(log_weight / r + shift)
     draw = F.log(c) - r * (step - shift + 1)
     mark = F.xxhash64(term, step).bitwiseAND(F.lit(0xFFFF))
     return F.shiftleft((draw * _SCALE).cast("long"), 16) + mark
 
 
 def fingerprint(texts: DataFrame, keys: Sequence[str], text: str = "text", samples: int = SAMPLES) -> DataFrame:
-    """``keys`` and ``marks``, the sorted array of the filled bins' samples.
+    """``keys`` and ``marks``, the array of all samples.
 
     Texts with the same keys are fingerprinted together. NULL, empty and blank
     texts have no words and yield no row.
@@ -52,21 +49,20 @@ def fingerprint(texts: DataFrame, keys: Sequence[str], text: str = "text", sampl
     words = texts.select(*keys, F.explode(F.split(text, r"[\x20\x09-\x0D]+")).alias("word")).filter("word != ''")
     size = F.char_length("word").cast("double")
     terms = words.groupBy(*keys, F.xxhash64("word").alias("term")).agg(F.sum(size * size).alias("weight"))
-    bins = terms.groupBy(*keys, F.pmod("term", F.lit(samples)).alias("bin")).agg(
-        F.min(_sample(F.col("term"), F.col("weight"))).alias("least"))
-    mark = F.col("bin") * 65536 + F.pmod("least", F.lit(65536))
-    return bins.groupBy(*keys).agg(F.sort_array(F.collect_list(mark.cast("int"))).alias("marks"))
+    terms = terms.withColumn("log_weight", F.log("weight"))
+    least = terms.groupBy(*keys).agg(*(F.min(_sample(F.col("term"), F.col("log_weight"), i)).alias(f"least{i}") for i in range(samples)))
+    marks = [(F.pmod(f"least{i}", F.lit(65536)) + i * 65536).cast("int") for i in range(samples)]
+    return least.select(*keys, F.array(*marks).alias("marks"))
 
 
 def likeness(a: Column, b: Column) -> Column:
     """Estimated generalised Jaccard similarity of two arrays of marks; 1 if both are empty."""
-    bins = lambda marks: F.transform(marks, lambda m: F.shiftright(m, 16))
-    filled = F.size(F.array_union(bins(a), bins(b)))
-    return F.when(filled == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / filled)
+    drawn = F.greatest(F.size(a), F.size(b))
+    return F.when(drawn == 0, 1.0).otherwise(F.size(F.array_intersect(a, b)) / drawn)
 
 
 def as_text(marks: Column) -> Column:
-    """Marks as a hexadecimal string, six digits for each filled bin."""
+    """Marks as a hexadecimal string, six digits for each sample."""
     return F.array_join(F.transform(marks, lambda m: F.lpad(F.hex(m), 6, "0")), "")
 
 
