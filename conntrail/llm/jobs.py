@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conntrail.llm import (
-    fingerprints, main_text, mixing, neighbours, packing, personal_data, quality, repeated_passages, secret_scan, similarity_join,
+    collocations, fingerprints, main_text, mixing, neighbours, packing, personal_data, quality, repeated_lines, repeated_passages,
+    secret_scan, similarity_join, whitening,
 )
 from conntrail.llm.text_spans import count_kind, join_spans
 from conntrail.storage import materialize
@@ -108,3 +109,19 @@ def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page and its length."""
     pages = _table(spark, data_dir, "pages")
     return main_text.extract(pages, main_text.train(pages)).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def language_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words belong together most."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
+
+
+def documents_without_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines every document loses because others share them, and a digest of the rest."""
+    kept = repeated_lines.drop_repeated_lines(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding in the 16 leading principal components, scaled to unit variance."""
+    return whitening.whiten(_table(spark, data_dir, "embeddings"))
