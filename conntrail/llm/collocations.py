@@ -115,14 +115,19 @@ def _frequent_nodes(documents: DataFrame) -> np.ndarray:
 
 def phrase_graph(documents: DataFrame, min_count: int) -> DataFrame:
     """Frequent nodes (next is NULL) and edges of the graph with their counts."""
+    # Every row counts for its edge and, without a next node, for the flow of
+    # its node, so that one shuffle serves both.
     sent = _edges(documents, _frequent_nodes(documents)).repartition("node", "slot")
-    enough = F.col("count") >= min_count
-    edges = sent.groupBy("node", "slot", "next").agg(F.sum("weight").alias("count")).filter(enough & (F.col("next") != END))
-    flow = sent.groupBy("node", "slot").agg(F.sum("weight").alias("count"))
-    whole = flow.filter("slot = 0").select("node", "count")
-    split = flow.filter("slot > 0").groupBy("node").agg(F.sum("count").alias("count"))
-    nodes = whole.union(split).filter(enough).select("node", F.lit(None).cast("long").alias("next"), "count")
-    return materialize(edges.select("node", "next", "count").union(nodes), "phrase-graph")
+    counted = (
+        sent.select("node", "slot", "weight", F.explode(F.array("next", F.lit(None).cast("long"))).alias("next"))
+        .groupBy("node", "slot", "next").agg(F.sum("weight").alias("count"))
+        .filter((F.col("count") >= min_count) | F.col("next").isNull() & (F.col("slot") > 0)))
+    graph = materialize(counted, "phrase-graph")
+    edges = graph.filter(F.col("next") != END).select("node", "next", "count")
+    nodes = graph.filter("next IS NULL")
+    split = nodes.filter("slot > 0").groupBy("node").agg(F.sum("count").alias("count")).filter(F.col("count") >= min_count)
+    whole = nodes.filter("slot = 0").select("node", "count").union(split)
+    return edges.union(whole.select("node", F.lit(None).cast("long").alias("next"), "count"))
 
 
 def _named(documents: DataFrame, nodes: DataFrame) -> DataFrame:
