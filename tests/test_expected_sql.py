@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from rowcompare import assert_same_rows, duck
-from conntrail.plans import cleaning, expected_sql, features, profiles
+from conntrail.plans import cleaning, expected_sql, features, incidents, profiles
 
 JOBS = {
     "time_buckets": cleaning.time_bucket_table,
@@ -54,6 +54,8 @@ JOBS = {
     "source_fan_out": features.source_fan_out,
     "attack_episodes": features.attack_episodes,
     "beaconing_channels": features.beaconing_channels,
+    "concurrent_connections": incidents.concurrent_connections,
+    "attack_command_contacts": incidents.attack_command_contacts,
 }
 
 
