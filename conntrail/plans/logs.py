@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from conntrail.operators.cleaning import clean_connections
+from conntrail.operators.file_report import file_report
 from conntrail.schema import DEFAULT_LAYOUT, RAW_COLUMNS
 from conntrail.sources import log_lines as parse
-from conntrail.sources.delimited import read_log_lines
+from conntrail.sources.delimited import read_delimited, read_log_lines
 from conntrail.sources.parquet import write_parquet
 from conntrail.sources.tables import read_table
 from conntrail.storage import materialize, table_path
@@ -84,3 +85,16 @@ def clean_log_directory(spark: SparkSession, directory: str, output: str) -> Dat
     cleaned = clean_records(records).select(*DEFAULT_LAYOUT.cleaned_columns())
     write_parquet(cleaned, output)
     return spark.read.parquet(output)
+
+
+def report_on_file(spark: SparkSession, path: str) -> DataFrame:
+    """Static columns, traffic in time order and most frequent values of the delimited file at ``path``."""
+    raw = read_delimited(spark, path)
+    return file_report(raw.withColumnsRenamed({c: c.replace(".", "_").replace("-", "_") for c in raw.columns}))
+
+
+def log_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report on a single file, for every delivery at once."""
+    lines, keys = _lines(spark, data_dir), list(parse.DELIVERY)
+    records = parse.records_by_header(parse.classify_lines(lines)).select(*keys, *RAW_COLUMNS)
+    return file_report(records, keys, parse.deliveries(lines).select(*keys, "header_names"))

@@ -66,6 +66,7 @@ JOBS.update({
     "validate_log_lines": logs.validate_log_lines,
     "scan_directory": logs.scan_deliveries,
     "ingest_log_files": logs.ingest_log_files,
+    "log_file_report": logs.log_file_report,
     "quarantined_records": logs.quarantined_records,
     "area_under_roc": detectors.area_under_roc,
     "area_under_pr": detectors.area_under_pr,

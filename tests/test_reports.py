@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from conntrail.operators import endpoints, profiling
 from conntrail.operators.ranking import global_position
-from conntrail.plans import profiles
+from conntrail.plans import logs, profiles
 from conntrail.sources import log_lines
 
 
@@ -114,3 +114,16 @@ def test_sort_by_time(spark):
     got = [(r["bucket"], r["label"]) for r in profiling.sort_by_time(df).collect()]
     assert got == [(None, "a"), (dt.datetime(2025, 3, 3, 6), "a"), (dt.datetime(2025, 3, 3, 6), "b"),
                    (dt.datetime(2025, 3, 3, 7), "b")]
+
+
+def test_report_on_one_file(spark, tmp_path):
+    # A made-up capture file with dotted header names.
+    lines = ["ts|uid|id.orig_h|proto|service|conn_state|history|label", "1|C1|a|tcp||SF|S|Benign", "2|C2|a|udp|-|SF|S|Malicious", "3600|C3|a|tcp|-|SF|D|Benign"]
+    (tmp_path / "capture.log").write_text("\n".join(lines))
+    rows = [tuple(r) for r in logs.report_on_file(spark, str(tmp_path / "capture.log")).orderBy("position").collect()]
+    hour = lambda h: dt.datetime.fromtimestamp(3600 * h)
+    assert rows == [
+        (1, "static", None, "id_orig_h", 3), (2, "static", None, "service", 2), (3, "static", None, "conn_state", 3),
+        (4, "hour", hour(0), "Benign", 1), (5, "hour", hour(0), "Malicious", 1), (6, "hour", hour(1), "Benign", 1),
+        (7, "proto", None, "tcp", 2), (8, "proto", None, "udp", 1), (9, "service", None, "missing", 3), (10, "conn_state", None, "SF", 3),
+        (11, "history", None, "S", 2), (12, "history", None, "D", 1), (13, "label", None, "Benign", 2), (14, "label", None, "Malicious", 1)]
