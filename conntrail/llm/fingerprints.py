@@ -21,16 +21,17 @@ from conntrail.storage import materialize
 
 SAMPLES = 64
 _SCALE = float(1 << 32)
+_TOGETHER = 8  # samples drawn in one row
 
 
-def _uniforms(term: Column, seed: int) -> tuple[Column, Column]:
+def _uniforms(term: Column, seed: Column) -> tuple[Column, Column]:
     """Two independent numbers in (0, 1) from the term's hash."""
-    bits = F.xxhash64(term, F.lit(seed))
+    bits = F.xxhash64(term, seed)
     part = lambda x: (x.bitwiseAND(F.lit((1 << 31) - 1)) + 0.5) / float(1 << 31)
     return part(bits), part(F.shiftright(bits, 32))
 
 
-def _sample(term: Column, log_weight: Column, number: int) -> Column:
+def _sample(term: Column, log_weight: Column, number: Column) -> Column:
     """The term's draw for one sample in the high bits and 16 bits of its sample below, so that the minimum keeps both."""
     (u1, u2), (u3, u4), (shift, _) = (_uniforms(term, 3 * number + seed) for seed in (1, 2, 3))
     r, c = -F.log(u1 * u2), -F.log(u3 * u4)
@@ -43,16 +44,31 @@ def _sample(term: Column, log_weight: Column, number: int) -> Column:
 def fingerprint(texts: DataFrame, keys: Sequence[str], text: str = "text", samples: int = SAMPLES) -> DataFrame:
     """``keys`` and ``marks``, the array of all samples.
 
-    Texts with the same keys are fingerprinted together. NULL, empty and blank
+    Texts with the same keys are fingerprinted together. Of several keys, the
+    first names a bounded block of texts. NULL, empty and blank
     texts have no words and yield no row.
     """
     words = texts.select(*keys, F.explode(F.split(text, r"[\x20\x09-\x0D]+")).alias("word")).filter("word != ''")
     size = F.char_length("word").cast("double")
     terms = words.groupBy(*keys, F.xxhash64("word").alias("term")).agg(F.sum(size * size).alias("weight"))
-    terms = terms.withColumn("log_weight", F.log("weight"))
-    least = terms.groupBy(*keys).agg(*(F.min(_sample(F.col("term"), F.col("log_weight"), i)).alias(f"least{i}") for i in range(samples)))
-    marks = [(F.pmod(f"least{i}", F.lit(65536)) + i * 65536).cast("int") for i in range(samples)]
-    return least.select(*keys, F.array(*marks).alias("marks"))
+    # A few samples to a row keep the generated code short enough to be compiled.
+    deal = F.explode(F.sequence(F.lit(0), F.lit(samples - 1), F.lit(_TOGETHER))).alias("number")
+    least = [f"least{i}" for i in range(min(_TOGETHER, samples))]
+    draws = [_sample(F.col("term"), F.col("log_weight"), F.col("number") + i).alias(name) for i, name in enumerate(least)]
+    if len(keys) > 1:
+        # Texts that share the first key mostly share terms and weights, too. A
+        # term's draws are made once for all of them, without a further shuffle.
+        texts_of = F.collect_list(F.struct(*keys[1:])).alias("texts")
+        terms = terms.groupBy(keys[0], "term", "weight").agg(texts_of)
+    else:
+        terms = terms.withColumn("texts", F.array(F.struct(F.lit(0).alias("only"))))
+    terms = terms.select(keys[0], "texts", "term", F.log("weight").alias("log_weight"), deal)
+    drawn = terms.select(keys[0], "texts", "number", *draws).select(keys[0], "number", *least, F.explode("texts").alias("of"))
+    drawn = drawn.select(keys[0], *(F.col(f"of.{k}").alias(k) for k in keys[1:]), "number", *least)
+    parts = drawn.groupBy(*keys, "number").agg(*(F.min(name).alias(name) for name in least))
+    marks = F.array(*((F.pmod(name, F.lit(65536)) + (F.col("number") + i) * 65536).cast("int") for i, name in enumerate(least)))
+    whole = F.array_sort(F.collect_list(F.struct("number", marks.alias("marks"))))
+    return parts.groupBy(*keys).agg(F.slice(F.flatten(F.transform(whole, lambda p: p["marks"])), 1, samples).alias("marks"))
 
 
 def likeness(a: Column, b: Column) -> Column:
