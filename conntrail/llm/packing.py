@@ -41,6 +41,26 @@ class WordTokens:
 
         self.encoder = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        # A word of one token stands between others when many are encoded at once.
+        singles = ((mark, self._ids(mark)) for mark in "|~^_")
+        self.mark, self.mark_ids = next(((mark, ids) for mark, ids in singles if len(ids) == 4), (None, b""))
+
+    def _ids(self, word: str) -> bytes:
+        return np.array(self.encoder.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words, many to a text, as each text has a cost of its own."""
+        plain = [word for word in words if self.mark is not None and self.mark not in word]
+        groups = [plain[at : at + 100] for at in range(0, len(plain), 100)]
+        texts = [f" {self.mark} ".join(group) for group in groups]
+        for group, code in zip(groups, self.encoder.encode_batch_fast(texts, add_special_tokens=False), strict=True):
+            ids = np.array(code.ids, "<u4")
+            ends, ids, start = (4 * np.flatnonzero(ids == np.frombuffer(self.mark_ids, "<u4")[0])).tolist(), ids.tobytes(), 0
+            for word, end in zip(group, [*ends, len(ids)], strict=True):
+                self.known[word] = ids[start:end]
+                start = end + 4
+        for word in words if self.mark is None else [word for word in words if self.mark in word]:
+            self.known[word] = self._ids(word)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
@@ -49,9 +69,7 @@ class WordTokens:
             known.clear()
         new = list(set().union(*split).difference(known))
         for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            for word, code in zip(part, self.encoder.encode_batch(part, add_special_tokens=False), strict=True):
-                known[word] = np.array(code.ids, "<u4").tobytes()
+            self._learn(new[at : at + 10_000])
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
