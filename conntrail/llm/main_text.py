@@ -5,13 +5,16 @@ tags. Each block is described by hashed tags of its path and hashed words, and
 a bidirectional LSTM reads the whole sequence before it labels any block, so a
 block is judged by its surroundings too. It learns from pages whose own markup
 says where the article is; part of those hints is hidden while it learns, so
-that it also reads pages without them.
+that it also reads pages without them. Where no page has such markup, it learns
+that text outside menus and the like, with few links, is the article.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -20,9 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE = 400  # pages the labeller learns from
+STRETCH = 256  # blocks it learns from each of them
 PATH, WORDS, HIDDEN = 96, 32, 16
 WIDTH = PATH + WORDS + 4
 TOGETHER = 64  # pages labelled at once
+CELLS = 32_768  # blocks labelled at once, padding included, unless one page has more
 
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -34,13 +39,19 @@ AROUND = frozenset("""head title nav header footer aside form button select menu
 ARTICLE = frozenset("article main".split())
 
 
+Block = tuple[frozenset[str], str, int]
+
+
 class Blocks(HTMLParser):
     """Text blocks of a page, each with the names (tags, classes, ids) above it."""
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, tuple[str, ...]]] = []
-        self.blocks: list[tuple[tuple[str, ...], str, int]] = []
+        self.open: list[tuple[str, frozenset[str]]] = []  # open tags with all names down to them
+        self.spots: dict[str, list[int]] = defaultdict(list)  # where each tag is open
+        self.walls: list[int] = []  # where block-level tags are open
+        self.hidden = 0  # open tags whose text is not shown
+        self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.linked = 0
         self.feed(html)
@@ -50,40 +61,52 @@ class Blocks(HTMLParser):
     def _end(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append((tuple(name for _, names in self.open for name in names), text, self.linked))
+            self.blocks.append((self.open[-1][1] if self.open else frozenset(), text, self.linked))
         self.parts, self.linked = [], 0
 
+    def _close_to(self, size: int) -> None:
+        while len(self.open) > size:
+            tag, _ = self.open.pop()
+            self.spots[tag].pop()
+            self.hidden -= tag in HIDDEN_TEXT
+            if tag not in INLINE:
+                self.walls.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self._end()
             if tag in ("p", "li", "tr", "td", "dd", "dt", "option") and self.open and self.open[-1][0] == tag:
-                self.open.pop()  # these end where the next one begins
+                self._close_to(len(self.open) - 1)  # these end where the next one begins
         if tag not in VOID:
             named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-            self.open.append((tag, (tag, *named.lower().replace("-", " ").replace("_", " ").split())))
+            above = self.open[-1][1] if self.open else frozenset()
+            names = {tag, *named.lower().replace("-", " ").replace("_", " ").split()}
+            self.spots[tag].append(len(self.open))
+            self.hidden += tag in HIDDEN_TEXT
+            if tag not in INLINE:
+                self.walls.append(len(self.open))
+            self.open.append((tag, above if names <= above else above | names))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self._end()
-        for at in range(len(self.open) - 1, max(len(self.open) - 200, -1), -1):
-            if self.open[at][0] == tag:
-                # An inline end tag closes no block around it.
-                if tag not in INLINE or all(name in INLINE for name, _ in self.open[at:]):
-                    del self.open[at:]
-                break
+        # An inline end tag closes no block around it.
+        if self.spots[tag] and (tag not in INLINE or not self.walls or self.walls[-1] < self.spots[tag][-1]):
+            self._close_to(self.spots[tag][-1])
 
     def handle_data(self, data: str) -> None:
-        if not any(tag in HIDDEN_TEXT for tag, _ in self.open[-3:]):
+        if not self.hidden:
             self.parts.append(data)
-            if any(tag == "a" for tag, _ in self.open[-3:]):
+            if self.spots["a"]:
                 self.linked += len(data)
 
 
+@lru_cache(1 << 17)
 def _slot(name: str, size: int) -> int:
     return zlib.crc32(name.encode("utf-8", "surrogatepass")) % size
 
 
-def features(blocks: list[tuple[tuple[str, ...], str, int]], hide: bool = False) -> np.ndarray:
+def features(blocks: list[Block], hide: bool = False) -> np.ndarray:
     """One row per block; ``hide`` leaves out the names that mark an article."""
     out = np.zeros((len(blocks), WIDTH), np.float32)
     for row, (names, text, linked) in zip(out, blocks, strict=True):
@@ -92,19 +115,20 @@ def features(blocks: list[tuple[tuple[str, ...], str, int]], hide: bool = False)
             if not (hide and name in ARTICLE):
                 row[_slot(name, PATH)] = 1
             around |= name in AROUND
-        words = text[:2000].lower().split()[:60]  # a description of the block, not its text
-        for word in words:
-            row[PATH + _slot(word, WORDS)] += 1 / len(words)
+        words = text.lower().split()
+        row[PATH : PATH + WORDS] = np.bincount([_slot(word, WORDS) for word in words], minlength=WORDS) / len(words)
         row[-4:] = around, np.log1p(len(text)) / 8, min(linked / len(text), 1), 1
     return out
 
 
-def teacher(blocks: list[tuple[tuple[str, ...], str, int]]) -> np.ndarray | None:
-    """Labels from markup: inside an article and not in something around it; None if the page names no article."""
-    inside = np.array([bool(ARTICLE & set(names)) for names, _, _ in blocks])
-    if not inside.any():
-        return None
-    return inside & ~np.array([bool(AROUND & set(names)) for names, _, _ in blocks])
+def teacher(blocks: list[Block], named: bool = True) -> np.ndarray | None:
+    """Labels from markup: inside an article and not in something around it; None if the page names no article.
+
+    Without ``named`` every block with few links that is not in something around an article counts.
+    """
+    beside = np.array([bool(AROUND & names) for names, _, _ in blocks], bool)
+    inside = np.array([bool(ARTICLE & names) if named else 2 * linked < len(text) for names, text, linked in blocks], bool)
+    return inside & ~beside if inside.any() or not named else None
 
 
 def _pad(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -130,8 +154,8 @@ class Labeller:
         self.weights = {f"{d}{k}": w for d in "fb" for k, w in (("x", make(WIDTH, 4 * HIDDEN)), ("h", make(HIDDEN, 4 * HIDDEN)))}
         self.weights["out"] = make(2 * HIDDEN + 1, 1)
 
-    def _read(self, x: np.ndarray, real: np.ndarray, way: str) -> tuple[np.ndarray, list]:
-        """Hidden states of one direction; padding leaves the state as it is."""
+    def _read(self, x: np.ndarray, real: np.ndarray, way: str, learning: bool) -> tuple[np.ndarray, list]:
+        """Hidden states of one direction; padding leaves the state as it is. Only learning needs the steps."""
         order = range(len(x)) if way == "f" else range(len(x) - 1, -1, -1)
         inputs = x @ self.weights[way + "x"]
         h = c = np.zeros((x.shape[1], HIDDEN), np.float32)
@@ -142,13 +166,14 @@ class Labeller:
             g, on = np.tanh(z[:, 3 * HIDDEN :]), real[t][:, None]
             fresh = np.where(on, f * c + i * g, c)
             wave = np.tanh(fresh)
-            steps.append((t, h, c, i, f, o, g, wave, on))
+            if learning:
+                steps.append((t, h, c, i, f, o, g, wave, on))
             h, c = np.where(on, o * wave, h), fresh
             states[t] = h
         return states, steps
 
-    def _forward(self, x: np.ndarray, real: np.ndarray) -> tuple[np.ndarray, np.ndarray, dict]:
-        forth, back = (self._read(x, real, way) for way in "fb")
+    def _forward(self, x: np.ndarray, real: np.ndarray, learning: bool = False) -> tuple[np.ndarray, np.ndarray, dict]:
+        forth, back = (self._read(x, real, way, learning) for way in "fb")
         both = np.concatenate([forth[0], back[0], np.ones((*x.shape[:2], 1), np.float32)], 2)
         return _sigmoid(both @ self.weights["out"])[:, :, 0], both, {"f": forth[1], "b": back[1]}
 
@@ -177,7 +202,7 @@ class Labeller:
                     self.weights[k] -= rate * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.999**step)) + 1e-8)
 
     def _slopes(self, x: np.ndarray, real: np.ndarray, truth: np.ndarray) -> dict[str, np.ndarray]:
-        likely, both, steps = self._forward(x, real)
+        likely, both, steps = self._forward(x, real, learning=True)
         error = (np.where(real, likely - truth, 0) / real.sum())[:, :, None].astype(np.float32)
         slopes = {"out": np.einsum("tpk,tpo->ko", both, error)}
         states = error @ self.weights["out"].T
@@ -199,21 +224,50 @@ class Labeller:
         return slopes
 
 
-def train(pages: DataFrame, key: str = "url", html: str = "html", sample: int = SAMPLE) -> Labeller:
-    """A labeller fitted on at most ``sample`` pages that name their article, drawn by hash of key and page.
-
-    Long pages are left out of the sample, which so stays within a few MB.
+def _lessons(pages: DataFrame, html: str, sample: int, named: bool) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Features and labels of a stretch of blocks from each page of a sample, drawn by a hash of the page."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for page, draw in zip(batch[html], batch["_draw"], strict=True):
+                blocks = Blocks(page).blocks
+                labels = teacher(blocks, named) if blocks else None
+                if labels is not None:
+                    start = draw % max(len(blocks) - STRETCH + 1, 1)
+                    part = slice(start, start + STRETCH)
+                    # Every third page is read without the names that mark its article.
+                    yield pd.DataFrame({"x": [features(blocks[part], draw % 3 == 2).tobytes()], "y": [labels[part].tobytes()]})
+
+    draw = F.xxhash64(html)
+    used = pages.filter(F.lower(html).rlike("<(article|main)[ >]") if named else F.length(html) > 0)
+    drawn = used.select(html, F.pmod(draw, F.lit(1 << 31)).alias("_draw")).orderBy(draw).limit(sample)
+    rows = drawn.mapInPandas(run, "x binary, y binary").collect()
+    return [(np.frombuffer(row["x"], np.float32).reshape(-1, WIDTH), np.frombuffer(row["y"], bool)) for row in rows]
+
+
+def train(pages: DataFrame, html: str = "html", sample: int = SAMPLE) -> Labeller:
+    """A labeller fitted on at most ``sample`` pages of any length, up to STRETCH blocks of each.
+
+    Pages that name their article teach it; if there are none, any pages do.
+    An empty table leaves it untrained.
     """
-    named = pages.filter(F.lower(html).rlike("<(article|main)[ >]") & (F.char_length(html) <= 20_000)).select(html)
-    drawn = [row[0] for row in named.orderBy(F.xxhash64(html)).limit(sample).collect()]
-    found = [(blocks, labels) for page in drawn if (blocks := Blocks(page).blocks) and (labels := teacher(blocks)) is not None]
     labeller = Labeller()
-    if found:
-        # Every third page is read without the names that mark its article.
-        labeller.learn([features(blocks, k % 3 == 2) for k, (blocks, _) in enumerate(found)], [labels for _, labels in found])
+    if found := _lessons(pages, html, sample, named=True) or _lessons(pages, html, sample, named=False):
+        labeller.learn(*map(list, zip(*found, strict=True)))
     return labeller
 
 
+def _portions(found: list[list[Block]]) -> Iterator[list[int]]:
+    """Pages with blocks, those of like length together, in portions of at most TOGETHER pages and CELLS blocks."""
+    part: list[int] = []
+    for k in sorted((k for k, blocks in enumerate(found) if blocks), key=lambda k: len(found[k])):
+        if part and (len(part) == TOGETHER or (len(part) + 1) * len(found[k]) > CELLS):
+            yield part
+            part = []
+        part.append(k)
+    if part:
+        yield part
+
+
 def extract(pages: DataFrame, labeller: Labeller, html: str = "html", keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
     """The kept columns and ``text``, the main text of every page.
 
@@ -227,9 +281,7 @@ def extract(pages: DataFrame, labeller: Labeller, html: str = "html", keep: tupl
             for at in range(0, len(batch), 512):
                 found = [Blocks(page).blocks for page in source.iloc[at : at + 512]]
                 texts = [""] * len(found)
-                order = sorted((k for k, blocks in enumerate(found) if blocks), key=lambda k: len(found[k]))
-                for start in range(0, len(order), TOGETHER):
-                    part = order[start : start + TOGETHER]
+                for part in _portions(found):
                     for k, likely in zip(part, labeller.label([features(found[k]) for k in part]), strict=True):
                         texts[k] = " ".join([text for (_, text, _), p in zip(found[k], likely, strict=True) if p > 0.5])
                 yield batch.iloc[at : at + 512].assign(text=texts)
