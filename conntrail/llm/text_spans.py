@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 SPAN = "struct<start:int,end:int,match:string,before:string>"
 CONTEXT_CHARS = 80
+RUN = 256  # matches gathered at once
 
 
 def find_spans(text: Column, pattern: str, hint: Column | None = None) -> Column:
@@ -27,6 +28,7 @@ def find_spans(text: Column, pattern: str, hint: Column | None = None) -> Column
         F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
     )
     none = F.array().cast(f"array<{SPAN}>")
+    nothing = F.struct(F.lit(0).alias("at"), none.alias("spans"))
 
     def add(seen: Column, part: Column) -> Column:
         start = seen["at"] + F.char_length(part["gap"])
@@ -36,7 +38,19 @@ def find_spans(text: Column, pattern: str, hint: Column | None = None) -> Column
         return F.when(part["match"].isNull(), seen).otherwise(
             F.struct(end.alias("at"), F.concat(seen["spans"], F.array(span)).alias("spans")))
 
-    spans = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda seen: seen["spans"])
+    def move(span: Column, by: Column) -> Column:
+        return F.struct((span["start"] + by).alias("start"), (span["end"] + by).alias("end"), span["match"].alias("match"), span["before"].alias("before"))
+
+    def follow(seen: Column, run: Column) -> Column:
+        moved = F.transform(run["spans"], lambda span: move(span, seen["at"]))
+        return F.struct((seen["at"] + run["at"]).alias("at"), F.concat(seen["runs"], F.array(moved)).alias("runs"))
+
+    # Growing one array by every match would copy it each time, so matches are
+    # gathered in short runs first. The one-element array holds the parts, which
+    # are so found only once.
+    runs = F.transform(F.array(parts), lambda found: F.transform(
+        F.sequence(F.lit(1), F.size(found), F.lit(RUN)), lambda first: F.aggregate(F.slice(found, first, RUN), nothing, add)))[0]
+    spans = F.aggregate(runs, F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{SPAN}>>").alias("runs")), follow, lambda seen: F.flatten(seen["runs"]))
     return F.when(text.rlike(pattern) if hint is None else hint & text.rlike(pattern), spans).otherwise(none)
 
 
