@@ -127,3 +127,23 @@ def taken_words(documents: DataFrame, **options: object) -> DataFrame:
     # Documents without words share a start with the next one and take nothing.
     return placed.withColumn("filled", F.col("size") > 0).join(taken, ["rank", "start", "filled"], "left").select(
         "key", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+
+
+def whole_copies(documents: DataFrame, key: str = "doc_id", source: str = "source", size: str = "size", **options: object) -> DataFrame:
+    """How often the mix takes each key if it takes only whole documents: key and times.
+
+    Shares of documents add up within their source, and a document is taken
+    whenever the sum passes a whole number. So each source keeps its share of
+    the mix, and one with a target above 0 keeps at least one document.
+    Documents without words are taken once. Rows that repeat a key count as one.
+    """
+    taken = taken_words(documents, key=key, source=source, size=size, **options)
+    whole = 1_000_000  # millionths of a document, so that sums are exact
+    shares = taken.groupBy("key").agg(F.min("source").alias("source"), F.sum("size").alias("size"), F.sum("taken").alias("taken"))
+    shares = shares.select(
+        "key", "size", F.xxhash64(F.coalesce("source", F.lit("")), F.col("source").isNull()).alias("rank"), F.xxhash64("key").alias("draw"),
+        F.round(F.coalesce(F.try_divide("taken", "size"), F.lit(0)) * whole).cast("long").alias("share"))
+    placed = _running(shares.withColumn("part", F.pmod("draw", F.lit(_BUCKETS))), F.col("share"), [F.col("draw"), F.col("key")])
+    upto = lambda total: F.ceil(total / whole)
+    times = upto(F.col("start") + F.col("share")) - upto(F.col("start"))
+    return placed.select("key", F.when(F.col("size") == 0, 1).otherwise(times).cast("int").alias("times"))

@@ -263,3 +263,15 @@ def near_duplicate_groups(documents: DataFrame, key: str = "doc_id", text: str =
     smallest = labels.filter("component IS NOT NULL").groupBy("component").agg(F.min("key").alias("smallest"))
     return labels.join(smallest, "component", "left").select(
         F.col("key").alias(key), F.col("size").alias("n_shingles"), F.coalesce("smallest", "key").alias("component_id"))
+
+
+def first_of_groups(documents: DataFrame, key: str, order: str, text: str = "text", words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """The keys of one document of each group of near copies: that with the smallest ``order``.
+
+    Documents without words are no copies of each other; rows that repeat a
+    key are one document.
+    """
+    groups = near_duplicate_groups(documents, key, text, words=words, threshold=threshold)
+    rows = documents.select(F.col(key).alias("_key"), F.col(order).alias("_order")).distinct()
+    first = groups.join(rows, F.col(key) == F.col("_key")).groupBy("component_id").agg(F.min(F.struct("_order", "_key")).alias("first"))
+    return first.select(F.col("first._key").alias(key))
