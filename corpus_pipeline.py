@@ -21,15 +21,21 @@ from conntrail.storage import materialize
 SECRET = "[secret]"
 
 
-def _numbered(docs: DataFrame) -> DataFrame:
-    """Rows with a number of their own content: ids may repeat or be missing."""
-    return docs.withColumn("__row", F.xxhash64("doc_id", "source", "text"))
+def _packed(docs: DataFrame) -> DataFrame:
+    """The columns that stages look at and ``document`` with the whole row, so that no other name can clash.
+
+    Rows are told apart by ``row``, a number of their content, as ids may repeat or be missing.
+    """
+    return docs.select("doc_id", "text", "lang", "source", F.xxhash64("doc_id", "source", "text").alias("row"), F.struct("*").alias("document"))
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the language model of trusted text accepts; empty ones stay."""
-    judged = quality.judge(docs, trusted_documents(spark, sf_dir), rejected_documents(spark, sf_dir))
-    return judged.filter("_accepted").select(docs.columns)
+    """Documents that the language model of trusted text accepts; those without words stay.
+
+    Without trusted documents, all stay.
+    """
+    judged = quality.judge(_packed(docs), trusted_documents(spark, sf_dir), rejected_documents(spark, sf_dir), keep=["document"])
+    return judged.filter("_accepted").select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,37 +43,38 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Documents without words are no copies of each other; repeated rows are.
     """
-    rows = _numbered(docs)
-    groups = similarity_join.near_duplicate_groups(rows, "__row", words=5, threshold=0.8)
-    ids = rows.select("__row", "doc_id").distinct()
-    first = groups.join(ids, "__row").groupBy("component_id").agg(F.min(F.struct("doc_id", "__row")).alias("first"))
-    kept = rows.join(first.select("first.__row"), "__row", "left_semi").dropDuplicates(["__row"])
-    return kept.select(docs.columns)
+    rows = _packed(docs)
+    first = similarity_join.first_of_groups(rows.select("row", "doc_id", "text"), "row", "doc_id")
+    return rows.join(first, "row", "left_semi").dropDuplicates(["row"]).select("document.*")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with every secret in their text replaced by a mark."""
-    ledger = materialize(secret_scan.scan_unseen(docs), "secret-ledger")
-    found = secret_scan.join_findings(docs, ledger)
-    masked = found.withColumn("text", mask_spans(F.col("text"), F.col("_spans"), SECRET))
-    sizes = {"n_chars": F.char_length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {}
-    return masked.withColumns(sizes).select(docs.columns)
+    """All documents, with every secret in their text replaced by a mark; NULL texts stay NULL."""
+    rows = _packed(docs).select("text", "document")
+    ledger = materialize(secret_scan.scan_unseen(rows), "secret-ledger")
+    masked = secret_scan.join_findings(rows, ledger).select("document", mask_spans(F.col("text"), F.col("_spans"), SECRET).alias("text"))
+    new = {"text": F.col("text"), "n_chars": F.char_length("text")}
+    return masked.select(*(
+        new[name].cast(docs.schema[name].dataType).alias(name) if name in new else F.col("document")[name].alias(name) for name in docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix of the sources takes them, up to three times.
+    """Whole documents as often as the mix of the sources takes them, up to three times.
 
-    A document that the mix takes in part counts if at least half of it is taken.
+    Every source keeps near its share of the mix and at least one document;
+    documents without words stay once.
     """
-    rows = _numbered(docs)
-    sized = rows.select("__row", "source", mixing.count_words(F.col("text")).alias("size"))
-    taken = mixing.taken_words(sized, key="__row").groupBy("key").agg((F.sum("taken") / F.greatest(F.sum("size"), F.lit(1))).alias("share"))
-    times = taken.select(F.col("key").alias("__row"), F.round("share").cast("int").alias("__times")).filter("__times > 0")
-    return rows.join(times, "__row").withColumn("__time", F.explode(F.sequence(F.lit(1), F.col("__times")))).select(docs.columns)
+    rows = _packed(docs).select("row", "document", "source", mixing.count_words(F.col("text")).alias("size"))
+    times = mixing.whole_copies(rows.select("row", "source", "size"), key="row").filter("times > 0")
+    taken = rows.select("row", "document").join(times, F.col("row") == F.col("key"))
+    return taken.select("document", F.explode(F.sequence(F.lit(1), F.col("times")))).select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of all documents with their places in sequences of 4096 tokens."""
+    """The pieces of all documents with their places in sequences of 4096 tokens.
+
+    A document without text is one token, its end.
+    """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return packing.pack(packing.tokenize(docs, tokenizer)).withColumnRenamed("key", "doc_id")
 
