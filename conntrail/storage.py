@@ -7,7 +7,8 @@ import hashlib
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
 from typing import ParamSpec
@@ -15,6 +16,7 @@ from typing import ParamSpec
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+CLEANUP_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 P = ParamSpec("P")
 _steps: ContextVar[list[str] | None] = ContextVar("intermediate tables of the running job", default=None)
 
@@ -57,6 +59,25 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/scratch/{name}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def passing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark remove the shuffle files of each query run inside once it ends.
+
+    Without this they stay on the executors' disks until the driver happens to
+    collect garbage. Meant for plans that run once: a second run of the same
+    DataFrame would have to compute its shuffles again.
+    """
+    before = spark.conf.get(CLEANUP_KEY, None)
+    spark.conf.set(CLEANUP_KEY, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(CLEANUP_KEY)
+        else:
+            spark.conf.set(CLEANUP_KEY, before)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh Parquet table and read it back.
 
@@ -67,7 +88,8 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     if (steps := _steps.get()) is not None:
         steps.append(path)
-    df.write.parquet(path)
+    with passing_shuffles(spark):
+        df.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -86,7 +108,8 @@ def keep_only_result(job: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
             result = job(*args, **options)
             spark = result.sparkSession
             path = scratch_path(spark, job.__name__)
-            result.write.parquet(path)
+            with passing_shuffles(spark):
+                result.write.parquet(path)
         finally:
             _steps.reset(outer)
         for step in steps:
