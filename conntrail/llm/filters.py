@@ -7,6 +7,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from conntrail.storage import materialize
+
 BITS = 26  # 8 MB, whatever the number of keys
 
 
@@ -19,7 +21,8 @@ def bit_table(keys: DataFrame, key: Column) -> np.ndarray:
     bit = F.pmod(key, F.lit(1 << BITS))
     # Collected in columns; rows would take far more memory.
     words = keys.groupBy(F.shiftright(bit, 6).cast("int").alias("word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(bit, F.lit(64)).cast("int"))).alias("bits")).toArrow().to_pandas()
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(bit, F.lit(64)).cast("int"))).alias("bits"))
+    words = materialize(words, "key-bits").toArrow().to_pandas()
     table = np.zeros(1 << (BITS - 6), np.int64)
     table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
     return table
