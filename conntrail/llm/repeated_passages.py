@@ -22,10 +22,10 @@ from conntrail.llm.filters import allowed, bit_table
 from conntrail.storage import materialize
 
 WINDOW = 32
-CUT_BITS = 5  # one position in 32 ends a chunk
-LEAST = 16  # no chunk ends within so many bytes after another candidate
+CUT_BITS = 4  # one position in 16 may end a chunk; chunks then hold 25 bytes or so
+LEAST = 8  # no chunk ends within so many bytes after another candidate
 MOST = 1024
-WORDS = 20  # a repeated passage of 50 words keeps at least so many whole chunks of words
+WORDS = 24  # of 51 repeated English words, whole chunks hold 40 as a rule, and fewer than 24 in one case of 150
 GEAR = np.random.default_rng(7).integers(0, 1 << 32, 256, np.uint32)
 
 
@@ -102,7 +102,8 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
 
     The occurrence in the smallest key stays (NULL first). A later copy of a
     whole document ends up empty. Rows that repeat both key and text count as
-    one and keep the same text; NULL and empty texts stay as they are.
+    one and keep the same text; NULL and empty texts stay as they are, and an
+    empty table gives an empty one.
     """
     rows = documents.withColumn("__row", F.xxhash64(F.lit(1), key, text))
     plain = rows.select(F.col("__row").alias("row"), F.col(text).alias("text")).filter("text != ''")
