@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from conntrail.operators import endpoints, labels, profiling
+from conntrail.operators import endpoints, labels, profiling, quantiles
 from conntrail.plans.cleaning import HOLDOUT_LOG, MAIN_LOG, cleaned_log
 from conntrail.schema import MODEL_CATEGORIES, POSITIVE_LABEL
 from conntrail.sources.tables import read_raw_log
+from conntrail.storage import materialize
 
 SHARE_COLUMNS = ("proto", "service", "conn_state", "history", "label")
 PREVIEW_ROWS = 20
@@ -160,3 +161,8 @@ def repeated_uids(spark: SparkSession, data_dir: str) -> DataFrame:
     are exact copies of another row, and how many distinct labels they carry
     (re-emitted records change the label)."""
     return profiling.repeated_keys(cleaned_log(spark, data_dir), "uid", "label")
+
+
+def weekly_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and upper quantiles of every measure in the week up to each day, to set alarm limits by."""
+    return quantiles.trailing_quantiles(materialize(quantiles.sketch_days(cleaned_log(spark, data_dir)), "daily-sketches"))
