@@ -26,6 +26,7 @@ CUT_BITS = 4  # one position in 16 may end a chunk; chunks then hold 25 bytes or
 LEAST = 8  # no chunk ends within so many bytes after another candidate
 MOST = 1024
 WORDS = 24  # of 51 repeated English words, whole chunks hold 40 as a rule, and fewer than 24 in one case of 150
+COMMON = 100_000  # a digest with more than one in so many of all chunks is joined in place
 GEAR = np.random.default_rng(7).integers(0, 1 << 32, 256, np.uint32)
 
 
@@ -113,8 +114,12 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     names = rows.select("__row", F.col(key).alias("__key")).distinct()
     chunks = materialize(_chunks(plain, wanted).distinct().join(names, F.col("row") == F.col("__row")).drop("__row"), "repeated-chunks")
     place = F.struct("__key", "row", "start")
-    owners = chunks.groupBy("digest").agg(F.min(place).alias("owner"))
-    later = chunks.join(owners, "digest").filter(~place.eqNullSafe(F.col("owner")))
+    owners = materialize(chunks.groupBy("digest").agg(F.min(place).alias("owner"), F.count(F.lit(1)).alias("n")), "passage-owners")
+    # Fewer than COMMON digests can be common, so they fit a broadcast, and no task gets all chunks of one.
+    common = F.col("n") * COMMON > chunks.count()
+    usual = F.broadcast(owners.filter(common).drop("n"))
+    rest = chunks.join(usual, "digest", "left_anti").join(owners.filter(~common).drop("n"), "digest")
+    later = chunks.join(usual, "digest").unionByName(rest).filter(~place.eqNullSafe(F.col("owner")))
     spans = later.groupBy(F.col("row").alias("__cut")).agg(F.collect_list("start").alias("__starts"), F.collect_list("end").alias("__ends"))
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
