@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,14 +31,3 @@ def allowed(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Which of the signed 64-bit keys have their bit set."""
     bit = keys & ((1 << BITS) - 1)
     return (table[bit >> 6] >> (bit & 63)) & 1 == 1
-
-
-def maybe_among(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Rows whose ``key`` may be among ``keys``; only that column is looked at."""
-    table = rows.sparkSession.sparkContext.broadcast(bit_table(keys, F.xxhash64(key)))
-
-    @F.pandas_udf("boolean")
-    def passes(hashes: pd.Series) -> pd.Series:
-        return pd.Series(allowed(table.value, hashes.to_numpy(np.int64)))
-
-    return rows.filter(passes(F.xxhash64(key)))
