@@ -16,12 +16,12 @@ from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from conntrail.models import encoding, forest
+from conntrail.models import encoding, forest, isolation
 from conntrail.operators import labels, rolling
 from conntrail.operators.ranking import global_position
 from conntrail.plans.cleaning import HOLDOUT_LOG, MAIN_LOG, cleaned_log
 from conntrail.plans.features import feature_rows
-from conntrail.schema import MODEL_CATEGORIES
+from conntrail.schema import MEASURE_COLUMNS, MODEL_CATEGORIES
 from conntrail.sources.parquet import write_parquet
 from conntrail.storage import keep_only_result, materialize, table_path
 
@@ -248,3 +248,14 @@ def score_fresh_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(spark, "scored_holdout", data_dir)
     write_parquet(scored, path)
     return spark.read.parquet(path)
+
+
+def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How unusual every connection's traffic is, to find attacks that nobody has labelled; stored as Parquet."""
+    columns = [*MEASURE_COLUMNS, *(f.name for f in rolling.SOURCE_ACTIVITY)]
+    rows = materialize(feature_rows(spark, data_dir, rolling.SOURCE_ACTIVITY).select("uid", *columns), "unlabelled_rows")
+    rows = isolation.finite_features(rows, columns)
+    model = isolation.fit_isolation_forest(rows, columns)
+    path = table_path(spark, "anomaly_scores", data_dir)
+    write_parquet(rows.select("uid", isolation.anomaly_score(model, columns).alias("anomaly_score")), path)
+    return spark.read.parquet(path)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from conntrail.operators import endpoints, labels, profiling, quantiles
+from conntrail.functions.time import time_bucket
+from conntrail.operators import changes, endpoints, frequent, labels, profiling, quantiles
 from conntrail.plans.cleaning import HOLDOUT_LOG, MAIN_LOG, cleaned_log
 from conntrail.schema import MODEL_CATEGORIES, POSITIVE_LABEL
 from conntrail.sources.tables import read_raw_log
@@ -166,3 +167,23 @@ def repeated_uids(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and upper quantiles of every measure in the week up to each day, to set alarm limits by."""
     return quantiles.trailing_quantiles(materialize(quantiles.sketch_days(cleaned_log(spark, data_dir)), "daily-sketches"))
+
+
+def measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical and extreme size of connections per day and week, to follow their growth."""
+    days = quantiles.sketch_days(cleaned_log(spark, data_dir), size=quantiles.FINE_SIZE, untimed=True)
+    return quantiles.calendar_quantiles(materialize(days, "fine-daily-sketches"))
+
+
+def heavy_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The destinations that take at least a hundredth of an hour's or day's connections, to see what a network talks to."""
+    hours = materialize(frequent.summarise(cleaned_log(spark, data_dir), "destination_ip", F.col("hour")), "hourly-destinations")
+    days = frequent.combine(hours, time_bucket("day", F.col("hour")).alias("bucket"))
+    both = hours.withColumnRenamed("hour", "bucket").withColumn("grain", F.lit("hour")).unionByName(days.withColumn("grain", F.lit("day")))
+    return frequent.heavy_values(both).select(
+        "grain", "bucket", F.col("value").alias("destination_ip"), F.col("rows").alias("connections"), "total")
+
+
+def traffic_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes in which traffic rises or drops against earlier days, to notice scan campaigns and silent sensors."""
+    return changes.traffic_changes(cleaned_log(spark, data_dir))
