@@ -14,12 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from conntrail.plans.logs import clean_records
+from conntrail.plans.logs import clean_records, latest_records
 from conntrail.schema import DEFAULT_LAYOUT
 from conntrail.sources import log_lines as parse
 from conntrail.streaming import changelog
 from conntrail.streaming.sources import landing_stream, run_until_caught_up
 
+
+def keep_lines(spark: SparkSession, batch: DataFrame, batch_id: int, path: str, schema: T.StructType) -> DataFrame:
+    """Store the lines of a micro-batch; returns all lines landed so far of the files it touches.
+
+    Lines are stored by file name, so those of other files are not read.
+    """
+    changelog.write_batch(batch.repartition("file_name"), path, batch_id, by=["file_name"])
+    landed = changelog.read_batches(spark, path, schema).where(F.col(changelog.BATCH) <= int(batch_id))
+    touched = landed.where(F.col(changelog.BATCH) == int(batch_id)).select("file_name").distinct()
+    return landed.drop(changelog.BATCH).join(F.broadcast(touched), "file_name", "left_semi")
+
+
 def _by_file(df: DataFrame, path: str) -> None:
     (
         df.write.mode("overwrite")
@@ -38,14 +50,10 @@ def ingest_stream(
     lines_path, table_path, quarantine_path = f"{base}/lines", f"{base}/table", f"{base}/quarantine"
 
     # An empty entry before the first batch, so the store always exists.
-    changelog.write_batch(spark.createDataFrame([], schema), lines_path, -1)
+    changelog.write_batch(spark.createDataFrame([], schema), lines_path, -1, by=["file_name"])
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        changelog.write_batch(batch, lines_path, batch_id)
-        landed = changelog.read_batches(spark, lines_path, schema).where(F.col(changelog.BATCH) <= int(batch_id))
-        touched = landed.where(F.col(changelog.BATCH) == int(batch_id)).select("file_name").distinct()
-        files = landed.drop(changelog.BATCH).join(touched, "file_name", "left_semi")
-        records = parse.records_by_header(parse.classify_lines(files).where(F.col("latest_delivery")))
+        records = latest_records(keep_lines(spark, batch, batch_id, lines_path, schema))
         good = clean_records(records.where(F.col("kind") != "too_many_fields"), keep=("arrived_at",))
         _by_file(good, table_path)
         bad = records.where(F.col("kind") == "too_many_fields").select("file_name", "arrived_at", "line_no", "text")

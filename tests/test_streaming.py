@@ -98,3 +98,60 @@ def test_late_row_updates_its_minute(spark, tmp_path):
     final = traffic.traffic_per_minute_stream(spark, landing, out, ckpt, raw_schema)
     by_minute = {(r["minute"].timestamp() if r["minute"] else None): r["counts"] for r in final.collect()}
     assert by_minute == {0.0: 3, 120.0: 1, None: 1}
+
+
+def test_redelivery_takes_its_old_totals_back(spark, tmp_path):
+    # Made-up deliveries: file a with an infinite measure, then again without it, then without records; file b stays.
+    from conntrail.streaming import totals
+
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    schema = spark.createDataFrame([], LINES).schema
+    header = "ts|uid|orig_ip_bytes|resp_ip_bytes|label"
+
+    def deliver(name, at, *records):
+        time = dt.datetime(2025, 3, 3, at)
+        _land(spark, landing, [(i, name, i + 1, line, time) for i, line in enumerate((header, *records))])
+        found = totals.delivery_totals_stream(spark, landing, out, ckpt, schema).collect()
+        return {(r["hour"] and r["hour"].hour, r["label"]): tuple(r)[2:] for r in found}
+
+    first = deliver("a", 1, "1|C1|Infinity|5|Benign", "2|C2|-|7|Benign", "3700|C3|1|1|Malicious")
+    assert first == {(0, "Benign"): (2, float("inf"), 12.0), (1, "Malicious"): (1, 1.0, 1.0)}
+    assert deliver("b", 2, "9|C9|10|20|Benign", "-|C8|-|-|Benign") == first | {(0, "Benign"): (3, float("inf"), 32.0), (None, "Benign"): (1, 0.0, 0.0)}
+    assert deliver("a", 3, "1|C1|4|5|Benign") == {(0, "Benign"): (2, 14.0, 25.0), (None, "Benign"): (1, 0.0, 0.0)}
+    last = {(0, "Benign"): (1, 10.0, 20.0), (None, "Benign"): (1, 0.0, 0.0)}
+    assert deliver("a", 4) == last
+    assert deliver("b", 2, "9|C9|10|20|Benign", "-|C8|-|-|Benign")[0, "Benign"] == (2, 20.0, 40.0)
+
+
+def test_late_event_joins_two_closed_sessions(spark, tmp_path):
+    from conntrail.streaming import changelog, sessions
+
+    landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    columns = "event_id long, ts timestamp_ntz, user_id long"
+    schema = spark.createDataFrame([], columns).schema
+    start = dt.datetime(2025, 3, 3)
+
+    def land(*events):
+        rows = [(i, None if minute is None else start + dt.timedelta(minutes=minute), user) for i, minute, user in events]
+        spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(landing)
+        found = sessions.session_stream(spark, landing, out, ckpt, schema).collect()
+        minutes = lambda t: (t - start).total_seconds() / 60
+        return {(r["user_id"], minutes(r["session_start"]), minutes(r["session_end"]), r["events"]) for r in found}
+
+    # Made-up events: a pause of exactly 30 minutes keeps a session, a longer one ends it.
+    assert land((1, 0, 7), (2, 30, 7), (3, 80, 7), (3, 80, 7), (4, None, 7), (5, 3, None), (6, 10, 8)) == {(7, 0, 30, 2), (7, 80, 80, 1), (8, 10, 10, 1)}
+    assert land((7, 600, 7), (8, 620, 8)) == {(7, 0, 30, 2), (7, 80, 80, 1), (8, 10, 10, 1), (7, 600, 600, 1), (8, 620, 620, 1)}
+    assert changelog.read_batches(spark, f"{out}/late", sessions.POINT).count() == 0
+    # One event too late for any open session, and one that finds its session open.
+    assert land((9, 55, 7), (10, 640, 8)) == {(7, 0, 80, 4), (8, 10, 10, 1), (7, 600, 600, 1), (8, 620, 640, 2)}
+    assert [r["event_id"] for r in changelog.read_batches(spark, f"{out}/late", sessions.POINT).collect()] == [9]
+
+
+def test_lines_of_other_files_are_not_read(spark, tmp_path):
+    path = str(tmp_path / "lines")
+    schema = spark.createDataFrame([], LINES).schema
+    at = dt.datetime(2025, 3, 3)
+    for batch, name in enumerate("abca"):
+        kept = ingest.keep_lines(spark, spark.createDataFrame([(batch, name, 1, HEADER, at)], LINES), batch, path, schema)
+    assert sorted(r["line_id"] for r in kept.collect()) == [0, 3]
+    assert "dynamicpruning" in kept._jdf.queryExecution().executedPlan().toString()
