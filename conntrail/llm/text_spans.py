@@ -77,16 +77,28 @@ def count_kind(spans: Column, kind: str) -> Column:
 
 def mask_spans(text: Column, spans: Column, mark: str) -> Column:
     """``text`` with every span replaced by ``mark``; overlapping spans merge."""
-    def cut(seen: Column, s: Column) -> Column:
-        gap = F.substring(text, seen["at"] + 1, s["start"] - seen["at"])
-        return (
-            F.when(s["end"] <= seen["at"], seen)
-            .when(s["start"] < seen["at"], F.struct(s["end"].alias("at"), seen["out"].alias("out")))
-            .otherwise(F.struct(s["end"].alias("at"), F.concat(seen["out"], gap, F.lit(mark)).alias("out")))
-        )
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    def mask_run(seen: Column, run: Column) -> Column:
+        # Only the text of the run is cut up, as every cut reads its text from the start.
+        piece = F.substring(text, seen["at"] + 1, F.array_max(F.transform(run, lambda s: s["end"])) - seen["at"])
+
+        def cut(piece: Column) -> Column:
+            def hide(masked: Column, s: Column) -> Column:
+                gap = F.substring(piece, masked["at"] - seen["at"] + 1, s["start"] - masked["at"])
+                return (
+                    F.when(s["end"] <= masked["at"], masked)
+                    .when(s["start"] < masked["at"], F.struct(s["end"].alias("at"), masked["out"].alias("out")))
+                    .otherwise(F.struct(s["end"].alias("at"), F.concat(masked["out"], gap, F.lit(mark)).alias("out"))))
+
+            return F.aggregate(run, F.struct(seen["at"].alias("at"), F.lit("").alias("out")), hide)
+
+        # One-element arrays hold the piece and its masked form, which are so made only once.
+        return F.transform(F.transform(F.array(piece), cut), lambda masked: F.struct(
+            masked["at"].alias("at"), F.concat(seen["parts"], F.array(masked["out"])).alias("parts")))[0]
+
+    runs = F.transform(F.array(F.array_sort(spans)), lambda ordered: F.transform(
+        F.sequence(F.lit(1), F.size(ordered), F.lit(RUN)), lambda first: F.slice(ordered, first, RUN)))[0]
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     return F.when(F.size(spans) > 0, F.aggregate(
-        F.array_sort(spans), start, cut,
-        lambda seen: F.concat(seen["out"], F.substring(text, seen["at"] + 1, F.char_length(text)))),
+        runs, start, mask_run,
+        lambda seen: F.concat(F.array_join(seen["parts"], ""), F.substring(text, seen["at"] + 1, F.char_length(text)))),
     ).otherwise(text)
