@@ -8,7 +8,7 @@ where it lies.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -51,19 +51,28 @@ class IsolationForest:
 
     def score(self, rows: np.ndarray) -> np.ndarray:
         """Scores between 0 and 1 of a matrix of rows; the higher, the more unusual."""
+        return self.scorer()(rows)
+
+    def scorer(self) -> Callable[[np.ndarray], np.ndarray]:
+        """``score`` as a function of its own, which runs where this package is not installed."""
         usual = max(float(mean_depth(np.array([self.tree_rows]))[0]), 1e-9)
-        out = np.empty(len(rows))
-        for start in range(0, len(rows), BLOCK):
-            block = rows[start:start + BLOCK]
-            line = np.arange(len(block))
-            total = np.zeros(len(block))
-            for root in self.roots:
-                node = np.full(len(block), root)
-                for _ in range(MOST_SPLITS):
-                    node = self.below[node] + (block[line, self.feature[node]] > self.cut[node])
-                total += self.depth[node]
-            out[start:start + BLOCK] = 2 ** (-total / len(self.roots) / usual)
-        return out
+        roots, feature, cut, below, depth = self.roots, self.feature, self.cut, self.below, self.depth
+
+        def score(rows: np.ndarray) -> np.ndarray:
+            out = np.empty(len(rows))
+            for start in range(0, len(rows), BLOCK):
+                block = rows[start:start + BLOCK]
+                line = np.arange(len(block))
+                total = np.zeros(len(block))
+                for root in roots:
+                    node = np.full(len(block), root)
+                    for _ in range(MOST_SPLITS):
+                        node = below[node] + (block[line, feature[node]] > cut[node])
+                    total += depth[node]
+                out[start:start + BLOCK] = 2 ** (-total / len(roots) / usual)
+            return out
+
+        return score
 
 
 def grow_forest(sample: np.ndarray, trees: int = TREES, tree_rows: int = TREE_ROWS, seed: int = 0) -> IsolationForest:
@@ -112,8 +121,10 @@ def fit_isolation_forest(df: DataFrame, columns: Sequence[str], trees: int = TRE
 
 def anomaly_score(forest: IsolationForest, columns: Sequence[str]) -> Column:
     """The forest's score of each row."""
+    score_rows = forest.scorer()
+
     @F.pandas_udf("double")
     def score(*features: pd.Series) -> pd.Series:
-        return pd.Series(forest.score(np.column_stack([f.to_numpy(dtype=float) for f in features])))
+        return pd.Series(score_rows(np.column_stack([f.to_numpy(dtype=float) for f in features])))
 
     return score(*columns)
