@@ -32,3 +32,10 @@ def test_detectors_share_their_connections(spark, sf01):
     assert len(rows) == spark.read.parquet(f"{sf01}/detector_scores.parquet").select("detector").distinct().count()
     assert len({(r.connections, r.positives, r.forest_roc, r.forest_pr) for r in rows}) == 1
     assert rows[0].connections > 0 and rows[0].forest_roc >= 0.8
+
+
+def test_stored_rows_keep_what_models_read(spark, sf001):
+    rows = models.stored_model_rows(spark, sf001, "holdout_log")
+    assert rows.count() == spark.read.parquet(f"{sf001}/holdout_log.parquet").count()
+    assert {"uid", "good", "source_ip_count_last_min"} <= set(rows.columns)
+    assert not {"ts", "history", "destination_ip", "second"} & set(rows.columns)
