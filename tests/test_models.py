@@ -143,3 +143,9 @@ def test_unseen_categories_skip_or_keep(spark):
     keep = encoding.FeatureRoles(categorical=("c",), numeric=("n",), label="n", unseen="keep")
     kept = encoding.fit_encoders(train, keep).transform(test).collect()
     assert len(kept) == 2 and {r["c_index"] for r in kept} == {0.0, 2.0}
+
+
+def test_forest_keeps_the_place_of_rows_between_levels():
+    estimator = forest.forest()
+    assert estimator.getCacheNodeIds()
+    assert (estimator.getNumTrees(), estimator.getMaxDepth(), estimator.getMaxBins(), estimator.getSeed()) == (100, 5, 32, 42)
