@@ -239,6 +239,9 @@ def _per_second_strategy(df: DataFrame, features: Sequence[RollingFeature], time
     for key, group in groups:
         # Each key has its own per-second table, so no row is read for another key.
         part = _group_slice(_grouped_table(base, [(key, group)], time_col), 0, group).withColumnsRenamed({"__k": "__jk", "__t": "__jt"})
+        if len(groups) > 1:
+            # Hashing the narrow table spares sorting, and spilling, the wide rows once for each key.
+            part = part.hint("shuffle_hash")
         out = out.join(
             part,
             F.col(key).eqNullSafe(F.col("__jk")) & F.col(sec).eqNullSafe(F.col("__jt")),

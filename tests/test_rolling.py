@@ -109,3 +109,15 @@ def test_source_preset(spark):
     df = _frame(spark, EDGES)
     preset = {r["uid"]: r["source_ip_count_last_30_min"] for r in rolling.source_activity(df).collect()}
     assert preset == {k: v[3] for k, v in EXPECTED.items()}
+
+
+def test_rows_are_not_sorted_for_each_of_several_keys(spark):
+    df = spark.createDataFrame(
+        [("a", "b", "80", 1.0, 2.0, 60), ("a", "c", "80", 3.0, 4.0, 90)],
+        "source_ip string, destination_ip string, destination_port string, orig_ip_bytes double, orig_pkts double, s long",
+    ).withColumn("dt", F.timestamp_seconds("s"))
+    out = rolling.add_rolling_features(df, rolling.DEFAULT_FEATURES)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ShuffledHashJoin") == 3 and "SortMergeJoin" not in plan
+    last = out.orderBy("s").collect()[1]
+    assert (last["source_ip_count_last_min"], last["dest_ip_count_last_min"], last["dest_port_count_last_min"]) == (1, 0, 1)
