@@ -10,6 +10,9 @@ from conntrail.functions.numbers import DECIMAL_PATTERN, trim_space
 
 #: First second of the year 1 and last of the year 9999, UTC.
 FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+#: Epoch seconds as captures write them. So few digits always lie in that range
+#: and need no exact decimal, which costs several times as much to read.
+PLAIN_SECONDS = r"^[0-9]{1,11}([.][0-9]*)?$"
 
 
 def epoch_to_timestamp(col: Column) -> Column:
@@ -23,8 +26,10 @@ def epoch_to_timestamp(col: Column) -> Column:
     text = trim_space(col)
     # Digits that the decimal cannot hold are cut, as the cast would round them.
     cut = F.regexp_replace(text, r"(\.[0-9]{18})[0-9]+", "$1")
-    seconds = F.when(text.rlike(DECIMAL_PATTERN), cut.try_cast("decimal(38,18)")).try_cast("long")
-    return F.timestamp_seconds(F.when(seconds.between(FIRST_SECOND, LAST_SECOND), seconds))
+    exact = F.when(text.rlike(DECIMAL_PATTERN), cut.try_cast("decimal(38,18)")).try_cast("long")
+    in_range = F.when(exact.between(FIRST_SECOND, LAST_SECOND), exact)
+    whole = F.substring_index(text, ".", 1).try_cast("long")
+    return F.timestamp_seconds(F.when(text.rlike(PLAIN_SECONDS), whole).otherwise(in_range))
 
 
 def epoch_seconds(col: Column) -> Column:

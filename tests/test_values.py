@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conntrail.functions.time import epoch_seconds, epoch_to_timestamp
+from conntrail.functions.time import LAST_SECOND, PLAIN_SECONDS, epoch_seconds, epoch_to_timestamp
 from conntrail.models import metrics
 from conntrail.operators import profiling
 from conntrail.plans import logs
@@ -17,6 +17,17 @@ def test_unusable_times_are_null_and_fractions_cut(spark):
     assert [r["s"] for r in df.collect()] == [None, None, 1740981628, None, 1740981628]
 
 
+def test_usual_and_unusual_spellings_of_a_time_agree(spark):
+    usual = ["0", "7.", "1740981628.999999", "00000000012", "99999999999"]
+    unusual = ["-0.5", "+7.0", "1.740981628999999e9", "000000000012", ".5e-3", "253402300800", "", "-", "1.2.3", None]
+    df = spark.createDataFrame([(t,) for t in usual + unusual], "ts string").select(
+        F.col("ts").rlike(PLAIN_SECONDS).alias("plain"), epoch_seconds(epoch_to_timestamp(F.col("ts"))).alias("s"))
+    rows = df.collect()
+    assert [r["s"] for r in rows] == [0, 7, 1740981628, 12, 99999999999, 0, 7, 1740981628, 12, 0, None, None, None, None, None]
+    assert [bool(r["plain"]) for r in rows] == [True] * len(usual) + [False] * len(unusual)
+    assert 99_999_999_999 <= LAST_SECOND
+
+
 @pytest.mark.parametrize("zone", ["UTC", "Europe/Berlin"])
 def test_distinct_values_do_not_depend_on_their_text(spark, zone):
     # Both instants read 02:30 on a Berlin clock in the repeated autumn hour.
