@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from conntrail.models import forest
 from conntrail.plans import detectors, models
 from conntrail.plans.cleaning import cleaned_log
 
@@ -39,3 +40,9 @@ def test_stored_rows_keep_what_models_read(spark, sf001):
     assert rows.count() == spark.read.parquet(f"{sf001}/holdout_log.parquet").count()
     assert {"uid", "good", "source_ip_count_last_min"} <= set(rows.columns)
     assert not {"ts", "history", "destination_ip", "second"} & set(rows.columns)
+
+
+def test_forests_train_on_all_cores(spark, sf001):
+    train, _ = models.host_splits(spark, sf001)
+    encoded = forest.encode_splits(train, None).train
+    assert encoded.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
